@@ -10,31 +10,71 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def rounded_mean(c: Column | str, places: int = 4) -> Column:
-    """Aggregate: the mean of ``c`` rounded half up to ``places`` decimals,
-    with the half-way case judged on the exact mean (829/800 gives 1.0363).
-
-    Values are summed as integers in units of 10**-places, so the sum and the
-    rounding are exact for values with at most ``places`` decimals (ratings
-    are whole numbers or halves). A group holding a value with more decimals
-    falls back to rounding the floating-point mean. Nulls are ignored, and a
-    group with no values gives null. It stays a plain aggregate, so Spark
-    still combines partial sums before the shuffle.
-    """
+def mean_parts(c: Column | str, places: int = 4, prefix: str = "_m") -> list[Column]:
+    """Aggregates from which :func:`finish_mean` rebuilds an exact rounded
+    mean: the sum in units of 10**-places, the count, whether some value had
+    more decimals, and the plain floating-point sum. They add up across
+    groups, so a mean can be taken over pre-aggregated rows or a window."""
+    names = ("units", "n", "inexact", "sum")
+    return [p.alias(f"{prefix}_{n}") for p, n in zip(_parts(c, places), names)]
+
+
+def _parts(c: Column | str, places: int) -> list[Column]:
     c = _col(c)
+    unit = float(10**places)
+    units = F.round(c * F.lit(unit))
+    return [
+        F.sum(units.cast("bigint")),
+        F.count(c),
+        F.max((units / F.lit(unit) != c).cast("int")),
+        F.sum(c),
+    ]
+
+
+def finish_mean(units: Column, n: Column, inexact: Column, total: Column, places: int = 4) -> Column:
+    """The mean rounded half up to ``places`` decimals from summed parts.
+
+    With every value a multiple of 10**-places the units sum is exact, and
+    so is the rounding: the half-way case is judged on the exact mean (829/800
+    gives 1.0363). Otherwise the floating-point mean is rounded. An empty
+    group gives null."""
     unit = 10**places
-    scaled = c * F.lit(float(unit))
-    units = F.round(scaled)
-    total = F.sum(units.cast("bigint"))
-    n = F.count(c)
-    remainder = F.pmod(total, n)
-    floor_q = (total - remainder).cast("bigint") / n  # exact: divisible
+    remainder = F.pmod(units, n)
+    floor_q = (units - remainder) / n  # exact integer quotient
     bump = F.when(remainder * 2 >= n, F.lit(1)).otherwise(F.lit(0))
     exact = (F.round(floor_q) + bump) / F.lit(float(unit))
-    inexact = F.max((units / F.lit(float(unit)) != c).cast("int")) > 0
-    return F.when(n == 0, F.lit(None).cast("double")).when(
-        inexact, F.round(F.avg(c), places)
-    ).otherwise(exact)
+    return (
+        F.when((n == 0) | n.isNull(), F.lit(None).cast("double"))
+        .when(inexact > 0, F.round(total / n, places))
+        .otherwise(exact)
+    )
+
+
+def rounded_mean(c: Column | str, places: int = 4) -> Column:
+    """Aggregate: the mean of ``c`` rounded half up to ``places`` decimals,
+    the half-way case judged on the exact mean (see :func:`finish_mean`).
+    Nulls are ignored. It stays a plain aggregate, so Spark still combines
+    partial sums before the shuffle."""
+    units, n, inexact, total = _parts(c, places)
+    return finish_mean(units, n, inexact, total, places)
+
+
+def finish_mean_of(prefix: str = "_m", places: int = 4) -> Column:
+    """:func:`finish_mean` over the columns written by :func:`mean_parts`."""
+    return finish_mean(
+        F.col(f"{prefix}_units"), F.col(f"{prefix}_n"), F.col(f"{prefix}_inexact"),
+        F.col(f"{prefix}_sum"), places,
+    )
+
+
+def sum_mean_parts(prefix: str = "_m") -> list[Column]:
+    """Aggregates that add up parts written by :func:`mean_parts`."""
+    return [
+        F.sum(f"{prefix}_units").alias(f"{prefix}_units"),
+        F.sum(f"{prefix}_n").alias(f"{prefix}_n"),
+        F.max(f"{prefix}_inexact").alias(f"{prefix}_inexact"),
+        F.sum(f"{prefix}_sum").alias(f"{prefix}_sum"),
+    ]
 
 
 def cell_text(c: Column | str, data_type: str) -> Column:
