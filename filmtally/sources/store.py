@@ -123,12 +123,13 @@ class KeyedStore:
                 if self._files.exists(posixpath.join(base, f"v-{v:06d}", _MARKER))]
 
     def exists(self, name: str) -> bool:
+        """True once the table has been created."""
         if self._files is None:
             return True
-        return bool(self._committed(name))
+        return self._files.exists(posixpath.join(self._table_dir(name), _META))
 
     def tables(self) -> list[str]:
-        """Names of the tables with a committed version."""
+        """Names of the created tables."""
         if self._files is None:
             return []
         return sorted(n for n in self._files.children(self.root) if self.exists(n))
@@ -142,15 +143,15 @@ class KeyedStore:
         return T.StructType.fromJson(meta["schema"])
 
     def create(self, name: str, schema: T.StructType, key: Sequence[str]) -> None:
-        """Creates an empty table unless it already exists (idempotent)."""
+        """Creates an empty table unless it already exists (idempotent). Only
+        the key and schema are recorded; a table with no committed version
+        reads as empty."""
         if self._files is None or self.exists(name):
             return
         self._files.write_text(
             posixpath.join(self._table_dir(name), _META),
             json.dumps({"key": list(key), "schema": json.loads(schema.json())}),
         )
-        empty = self.spark.createDataFrame([], schema)
-        self._commit(name, empty)
 
     # Reads and writes --------------------------------------------------
     def read(self, name: str) -> DataFrame:
@@ -158,9 +159,11 @@ class KeyedStore:
         if self._files is None:
             return self.spark.read.format(self.format).options(
                 table=name, **self.options).load()
+        if not self.exists(name):
+            raise FileNotFoundError(f"no table {name} under {self.root}")
         committed = self._committed(name)
         if not committed:
-            raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
+            return self.spark.createDataFrame([], self.schema(name))
         path = posixpath.join(self._table_dir(name), f"v-{committed[-1]:06d}")
         return self.spark.read.schema(self.schema(name)).parquet(path)
 
@@ -188,6 +191,10 @@ class KeyedStore:
             checked.write.format(self.format).mode("append").options(
                 table=name, **self.options).save()
             return
+        if not self._committed(name):
+            # The first write has nothing to merge with.
+            self._commit(name, checked)
+            return
         # One pass over the new rows: tag both sides, keep the newest row of
         # each key. Both sides are shuffled once by key; nothing is broadcast.
         names = [f.name for f in schema]
