@@ -437,6 +437,13 @@ first_keys AS (
 SELECT k.row_pos, c.row_key, c.family, c.qualifier, c.value
 FROM cells c JOIN first_keys k USING (row_key)"""
 
+MOVIE_SIMILARITY_COSINE = CLEAN_TABLES + """,
+entries AS (SELECT user_id, movie_id, avg(rating) AS r FROM clean_ratings GROUP BY 1, 2)
+SELECT a.movie_id AS movie_a, b.movie_id AS movie_b, count(*) AS common_users,
+       sum(a.r * b.r) / sqrt(sum(a.r * a.r) * sum(b.r * b.r)) AS cosine
+FROM entries a JOIN entries b ON a.user_id = b.user_id AND a.movie_id < b.movie_id
+GROUP BY 1, 2 HAVING count(*) >= 10"""
+
 # Statement per job name.
 BY_QUERY = {
     "average_movie_ratings": AVERAGE_MOVIE_RATINGS,
@@ -492,4 +499,5 @@ BY_QUERY = {
     "export_top10_cells": EXPORT_TOP10_CELLS,
     "upsert_wide_cells": UPSERT_WIDE_CELLS,
     "scan_wide_cells": SCAN_WIDE_CELLS,
+    "movie_similarity_cosine": MOVIE_SIMILARITY_COSINE,
 }
