@@ -135,13 +135,18 @@ def run_batch(
     for name, (schema, key) in schemas.ANSWER_TABLES.items():
         store.create(name, schema, key)
 
-    computed = compute_answers(clean, params)
+    # Each answer is kept while it is stored and compared with the read-back
+    # copy, so it is computed once; a lost cached block is recomputed from
+    # the written clean tables.
+    computed = {name: df.persist() for name, df in compute_answers(clean, params).items()}
     for name, df in computed.items():
         store.upsert(name, df)
 
     if verify:
         bad = [r for r in verify_store(store, computed).collect()  # five rows
                if r.missing_rows or r.extra_rows or not r.schema_ok]
+        for df in computed.values():
+            df.unpersist()
         if bad:
             raise RuntimeError(f"stored answers differ from the computed ones: {bad}")
     return BatchResult(store, clean, computed)
@@ -163,7 +168,11 @@ def read_back_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     result = run_batch(
         spark, data_dir, posixpath.join(run, "store"), posixpath.join(run, "work"), verify=False
     )
-    return verify_store(result.store, result.answers)
+    report = verify_store(result.store, result.answers)
+    rows = report.collect()  # five rows, one per table
+    for df in result.answers.values():
+        df.unpersist()
+    return spark.createDataFrame(rows, report.schema)
 
 
 def resume_report(store: KeyedStore, computed: dict[str, DataFrame]) -> DataFrame:

@@ -25,13 +25,18 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def written_clean_tables(t: Tables, folder: str) -> Tables:
-    """The clean tables of ``t`` written below ``folder``, as a new ``Tables``
-    whose clean attributes read the written files. Users and movies are
-    written first, so the rating table is cleaned against the written ones."""
+    """The parsed and clean tables of ``t`` written below ``folder``, as a new
+    ``Tables`` whose attributes read the written files. The rating lines are
+    parsed once: the parsed rows are written, and both the clean ratings and
+    the load counts read them (user and movie lines are small and parsed
+    again when counted). Users and movies are written before the ratings are
+    cleaned against them."""
     out = Tables(t.spark, t.data_dir)
-    for name in ("users", "movies", "movie_genres"):
-        out.__dict__[name] = write_table(getattr(t, name), posixpath.join(folder, name))
-    ratings = cleaning.clean_ratings(t.parsed_ratings, out.users, out.movies)
+    out.__dict__["parsed_ratings"] = write_table(t.parsed_ratings, posixpath.join(folder, "parsed_ratings"))
+    out.__dict__["users"] = write_table(t.users, posixpath.join(folder, "users"))
+    out.__dict__["movies"] = write_table(t.movies, posixpath.join(folder, "movies"))
+    out.__dict__["movie_genres"] = write_table(t.movie_genres, posixpath.join(folder, "movie_genres"))
+    ratings = cleaning.clean_ratings(out.parsed_ratings, out.users, out.movies)
     out.__dict__["ratings"] = write_table(ratings, posixpath.join(folder, "ratings"))
     return out
 
@@ -80,35 +85,23 @@ def load_clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_counts(t: Tables) -> DataFrame:
     """``(relation, stage, row_count)``: raw, parsed and clean rows of each
-    input, and the clean movie-genre rows. Raw and parsed counts of a table
-    come from one scan."""
-
-    def raw_parsed(relation: str, fields: DataFrame) -> DataFrame:
-        counted = fields.agg(
-            F.count(F.lit(1)).alias("raw"), F.count_if(F.col("readable")).alias("parsed")
-        )
-        return counted.select(
-            F.lit(relation).alias("relation"),
-            F.expr("stack(2, 'raw', raw, 'parsed', parsed) AS (stage, row_count)"),
-        )
-
-    def clean(relation: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(relation).alias("relation"), F.lit("clean").alias("stage"), "row_count"
-        )
-
-    parts = [
-        raw_parsed("ratings", parsing.rating_fields(t.rating_lines)),
-        raw_parsed("movies", parsing.movie_fields(t.movie_lines)),
-        raw_parsed("users", parsing.user_fields(t.user_lines)),
-        clean("ratings", t.ratings),
-        clean("movies", t.movies),
-        clean("users", t.users),
-        clean("movie_genres", t.movie_genres),
+    input, and the clean movie-genre rows. Counting raw lines reads no
+    column; over written tables every count comes from file metadata."""
+    stages = [
+        ("ratings", "raw", t.rating_lines), ("ratings", "parsed", t.parsed_ratings),
+        ("ratings", "clean", t.ratings),
+        ("movies", "raw", t.movie_lines), ("movies", "parsed", t.parsed_movies),
+        ("movies", "clean", t.movies),
+        ("users", "raw", t.user_lines), ("users", "parsed", t.parsed_users),
+        ("users", "clean", t.users),
+        ("movie_genres", "clean", t.movie_genres),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = None
+    for relation, stage, df in stages:
+        part = df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(relation).alias("relation"), F.lit(stage).alias("stage"), "row_count"
+        )
+        out = part if out is None else out.unionByName(part)
     return out.select("relation", "stage", F.col("row_count").cast("bigint"))
 
 
