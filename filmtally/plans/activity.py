@@ -109,19 +109,49 @@ def first_rating_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def session_numbers(ratings: DataFrame, gap: int = 1800) -> DataFrame:
+    """``(user_id, ts, session_no)`` for every distinct rating time of a user.
+
+    A time starts a session when no earlier time of the user lies within
+    ``gap`` seconds. Times are bucketed by ``gap``: the nearest earlier time
+    within the gap is then in the same bucket or the bucket before, so every
+    step works per (user, bucket) and a user with a large share of all
+    ratings is spread over many tasks. Session numbers are the starts
+    counted per bucket, summed over the user's earlier buckets (one row per
+    bucket, bounded by the time span), plus the running count inside the
+    bucket."""
+    times = ratings.select("user_id", "ts").distinct()
+    bucket = ((F.col("ts") - F.pmod(F.col("ts"), F.lit(gap))) / F.lit(gap)).cast("bigint")
+    times = times.withColumn("bucket", bucket)
+    in_bucket = Window.partitionBy("user_id", "bucket").orderBy("ts")
+    with_prev = times.withColumn("prev", F.lag("ts").over(in_bucket))
+    last_before = times.groupBy("user_id", "bucket").agg(F.max("ts").alias("prev_bucket_last")).select(
+        "user_id", (F.col("bucket") + 1).alias("bucket"), "prev_bucket_last"
+    )
+    flagged = with_prev.join(last_before, ["user_id", "bucket"], "left").select(
+        "user_id", "bucket", "ts",
+        F.when(
+            F.col("ts") - F.coalesce("prev", "prev_bucket_last") <= gap, F.lit(0)
+        ).otherwise(F.lit(1)).alias("start"),
+    )
+    per_bucket = flagged.groupBy("user_id", "bucket").agg(F.sum("start").alias("starts"))
+    earlier = Window.partitionBy("user_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
+        "user_id", "bucket", F.coalesce(F.sum("starts").over(earlier), F.lit(0)).alias("offset")
+    )
+    running = Window.partitionBy("user_id", "bucket").orderBy("ts").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return flagged.join(offsets, ["user_id", "bucket"]).select(
+        "user_id", "ts", (F.col("offset") + F.sum("start").over(running)).cast("int").alias("session_no")
+    )
+
+
 def user_rating_sessions(spark: SparkSession, data_dir: str, gap: int = 1800) -> DataFrame:
     """Each user's ratings split into sessions at gaps longer than ``gap``
     seconds; equal times never split."""
     r = tables(spark, data_dir).ratings
-    w = Window.partitionBy("user_id").orderBy("ts")
-    starts = r.select(
-        "user_id", "movie_id", "ts",
-        F.when(F.col("ts") - F.lag("ts").over(w) <= gap, F.lit(0)).otherwise(F.lit(1)).alias("start"),
-    )
-    numbered = starts.withColumn(
-        "session_no",
-        F.sum("start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"),
-    )
+    numbered = r.join(session_numbers(r, gap), ["user_id", "ts"])
     return numbered.groupBy("user_id", "session_no").agg(
         F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),
