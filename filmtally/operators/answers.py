@@ -110,37 +110,55 @@ def top_genre(genre_counts: DataFrame) -> DataFrame:
     )
 
 
+# Marks the per-user total among genre counts; no genre name can hold it.
+TOTAL_MARK = "\u0000total"
+
+
+def genre_lists(movie_genres: DataFrame) -> DataFrame:
+    """``(movie_id, genres)``: each movie's genres as one small array (at most
+    one entry per genre flag)."""
+    return movie_genres.groupBy("movie_id").agg(F.collect_list("genre").alias("genres"))
+
+
+def counts_with_totals(ratings: DataFrame, movie_genres: DataFrame) -> DataFrame:
+    """``(user_id, genre, genre_count)`` plus one row per user whose genre is
+    :data:`TOTAL_MARK` and whose count is the user's number of ratings. The
+    ratings are read once: each (user, movie) count meets its movie's genre
+    list and is spread over the genres and the total."""
+    pairs = user_movie_counts(ratings)
+    listed = pairs.join(genre_lists(movie_genres), "movie_id", "left")
+    spread = listed.select(
+        "user_id", "n",
+        F.explode(
+            F.concat(F.array(F.lit(TOTAL_MARK)), F.coalesce("genres", F.array().cast("array<string>")))
+        ).alias("genre"),
+    )
+    return spread.groupBy("user_id", "genre").agg(F.sum("n").alias("genre_count"))
+
+
 def favourite_genres(
     ratings: DataFrame, movie_genres: DataFrame, users: DataFrame, min_ratings: int = 50
 ) -> DataFrame:
     """Each active user's most-rated genre with their profile. An active user
-    whose movies have no genre rows is absent."""
-    pairs = user_movie_counts(ratings)
-    totals = (
-        pairs.groupBy("user_id")
-        .agg(F.sum("n").alias("total_ratings"))
-        .where(F.col("total_ratings") >= min_ratings)
-    )
-    active_pairs = pairs.join(totals.select("user_id"), "user_id", "left_semi")
-    counts = (
-        active_pairs.join(movie_genres.select("movie_id", "genre"), "movie_id")
-        .groupBy("user_id", "genre")
-        .agg(F.sum("n").alias("genre_count"))
-    )
-    best = top_genre(counts)
-    return (
-        best.join(totals, "user_id")
-        .join(users, "user_id", "left")
-        .select(
-            F.col("user_id").cast("int").alias("user_id"),
-            F.col("age").cast("int").alias("age"),
-            "gender",
-            "occupation",
-            "zip",
-            F.col("total_ratings").cast("int").alias("total_ratings"),
-            F.col("genre").alias("favourite_genre"),
-            F.col("genre_count").cast("int").alias("genre_count"),
-        )
+    whose movies have no genre rows is absent. One aggregate per user takes
+    both the total and the best genre (ties to the smaller name)."""
+    counts = counts_with_totals(ratings, movie_genres)
+    is_total = F.col("genre") == TOTAL_MARK
+    per_user = counts.groupBy("user_id").agg(
+        F.sum(F.when(is_total, F.col("genre_count"))).alias("total_ratings"),
+        F.min(
+            F.when(~is_total, F.struct((-F.col("genre_count")).alias("neg"), F.col("genre").alias("genre")))
+        ).alias("best"),
+    ).where((F.col("total_ratings") >= min_ratings) & F.col("best").isNotNull())
+    return per_user.join(users, "user_id", "left").select(
+        F.col("user_id").cast("int").alias("user_id"),
+        F.col("age").cast("int").alias("age"),
+        "gender",
+        "occupation",
+        "zip",
+        F.col("total_ratings").cast("int").alias("total_ratings"),
+        F.col("best.genre").alias("favourite_genre"),
+        (-F.col("best.neg")).cast("int").alias("genre_count"),
     )
 
 

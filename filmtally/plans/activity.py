@@ -16,7 +16,9 @@ from filmtally.functions.dates import utc_date, utc_month
 from filmtally.functions.text import trim_space
 from filmtally.functions.numeric import finish_mean_of, mean_parts, rounded_mean, sum_mean_parts
 from filmtally.operators import answers as ops
+from filmtally.plans.loading import write_table
 from filmtally.plans.tables import Tables, tables
+from filmtally.sources.store import new_run_dir
 
 ACTIVE_MIN_RATINGS = 50
 
@@ -99,8 +101,8 @@ def first_rating_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     rate again 0, 1, 2, ... months later. Works on distinct (user, month)."""
     r = tables(spark, data_dir).ratings
     user_months = r.select("user_id", _month().alias("month")).distinct()
-    cohorts = user_months.groupBy("user_id").agg(F.min("month").alias("cohort_month"))
-    joined = user_months.join(cohorts, "user_id")
+    # A user has at most one row per calendar month, so this window is small.
+    joined = user_months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
     after = (
         (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
     ).cast("int")
@@ -109,50 +111,56 @@ def first_rating_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def session_numbers(ratings: DataFrame, gap: int = 1800) -> DataFrame:
-    """``(user_id, ts, session_no)`` for every distinct rating time of a user.
+def session_starts(ratings: DataFrame, gap: int = 1800) -> DataFrame:
+    """``(user_id, movie_id, ts, bucket, start)``: each rating with the gap
+    bucket of its time and whether it opens a session.
 
-    A time starts a session when no earlier time of the user lies within
-    ``gap`` seconds. Times are bucketed by ``gap``: the nearest earlier time
-    within the gap is then in the same bucket or the bucket before, so every
-    step works per (user, bucket) and a user with a large share of all
-    ratings is spread over many tasks. Session numbers are the starts
-    counted per bucket, summed over the user's earlier buckets (one row per
-    bucket, bounded by the time span), plus the running count inside the
-    bucket."""
-    times = ratings.select("user_id", "ts").distinct()
+    A time opens a session when no earlier time of the user lies within
+    ``gap`` seconds. With times bucketed by ``gap``, the nearest earlier time
+    within the gap is in the same bucket or the one before, so every rating
+    is also sent, as a shadow, to the next bucket; one window per (user,
+    bucket) then sees each rating's predecessor. A user with a large share of
+    all ratings is spread over many (user, bucket) tasks."""
     bucket = ((F.col("ts") - F.pmod(F.col("ts"), F.lit(gap))) / F.lit(gap)).cast("bigint")
-    times = times.withColumn("bucket", bucket)
-    in_bucket = Window.partitionBy("user_id", "bucket").orderBy("ts")
-    with_prev = times.withColumn("prev", F.lag("ts").over(in_bucket))
-    last_before = times.groupBy("user_id", "bucket").agg(F.max("ts").alias("prev_bucket_last")).select(
-        "user_id", (F.col("bucket") + 1).alias("bucket"), "prev_bucket_last"
-    )
-    flagged = with_prev.join(last_before, ["user_id", "bucket"], "left").select(
-        "user_id", "bucket", "ts",
-        F.when(
-            F.col("ts") - F.coalesce("prev", "prev_bucket_last") <= gap, F.lit(0)
-        ).otherwise(F.lit(1)).alias("start"),
+    rows = ratings.select("user_id", "movie_id", "ts", bucket.alias("home"))
+    copies = rows.select(
+        "*", F.explode(F.array(F.lit(0), F.lit(1))).alias("shift")
+    ).withColumn("bucket", F.col("home") + F.col("shift"))
+    w = Window.partitionBy("user_id", "bucket").orderBy("ts", "shift")
+    prev = F.lag("ts").over(w)
+    flagged = copies.withColumn(
+        "start", F.when(F.col("ts") - prev <= gap, F.lit(0)).otherwise(F.lit(1))
     )
+    return flagged.where(F.col("shift") == 0).select("user_id", "movie_id", "ts", "bucket", "start")
+
+
+def session_rows(flagged: DataFrame) -> DataFrame:
+    """Adds ``session_no`` to rows flagged by :func:`session_starts`: the
+    starts of the user's earlier buckets (one row per bucket, bounded by the
+    time span) plus the running count of starts inside the bucket."""
     per_bucket = flagged.groupBy("user_id", "bucket").agg(F.sum("start").alias("starts"))
     earlier = Window.partitionBy("user_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
         "user_id", "bucket", F.coalesce(F.sum("starts").over(earlier), F.lit(0)).alias("offset")
     )
-    running = Window.partitionBy("user_id", "bucket").orderBy("ts").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    running = Window.partitionBy("user_id", "bucket").orderBy(
+        F.col("ts"), F.col("start").desc()
+    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return flagged.join(offsets, ["user_id", "bucket"]).select(
-        "user_id", "ts", (F.col("offset") + F.sum("start").over(running)).cast("int").alias("session_no")
+        "user_id", "movie_id", "ts",
+        (F.col("offset") + F.sum("start").over(running)).cast("int").alias("session_no"),
     )
 
 
 def user_rating_sessions(spark: SparkSession, data_dir: str, gap: int = 1800) -> DataFrame:
     """Each user's ratings split into sessions at gaps longer than ``gap``
-    seconds; equal times never split."""
-    r = tables(spark, data_dir).ratings
-    numbered = r.join(session_numbers(r, gap), ["user_id", "ts"])
-    return numbered.groupBy("user_id", "session_no").agg(
+    seconds; equal times never split. The flagged ratings are written once
+    under the shared work folder, so the ratings are parsed and cleaned once
+    although the numbering reads them twice."""
+    flagged = write_table(
+        session_starts(tables(spark, data_dir).ratings, gap), new_run_dir(spark, "sessions")
+    )
+    return session_rows(flagged).groupBy("user_id", "session_no").agg(
         F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),
         F.count(F.lit(1)).alias("rating_rows"),
@@ -221,25 +229,36 @@ def age_gender_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_movie_matrix_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Density of the user-by-movie matrix, for all users and active users."""
+    """Density of the user-by-movie matrix, for all users and active users.
+    Both scopes come from one aggregate over the distinct (user, movie)
+    pairs, each tagged with whether its user is active."""
     r = tables(spark, data_dir).ratings
     pairs = r.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"))
-    per_user = pairs.groupBy("user_id").agg(F.sum("n").alias("rows"))
-    tagged = pairs.join(per_user, "user_id").withColumn(
-        "active", F.col("rows") >= ACTIVE_MIN_RATINGS
+    totals = pairs.groupBy("user_id").agg((F.sum("n") >= ACTIVE_MIN_RATINGS).alias("active"))
+    # Both sides start from the same pairs aggregate, whose shuffle Spark
+    # reuses, so the ratings are read once.
+    tagged = pairs.join(totals, "user_id")
+    active = F.col("active")
+    sums = tagged.agg(
+        F.countDistinct("user_id").alias("users_all"),
+        F.countDistinct("movie_id").alias("movies_all"),
+        # Counting n (never null) keeps it in both branches, so the two read
+        # the same pairs aggregate and its shuffle is reused.
+        F.count("n").alias("pairs_all"),
+        F.countDistinct(F.when(active, F.col("user_id"))).alias("users_active"),
+        F.countDistinct(F.when(active, F.col("movie_id"))).alias("movies_active"),
+        F.count(F.when(active, F.col("n"))).alias("pairs_active"),
     )
-
-    def scope(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(
-            F.countDistinct("user_id").alias("users"),
-            F.countDistinct("movie_id").alias("movies"),
-            F.count(F.lit(1)).alias("pairs"),
-        ).select(
-            F.lit(name).alias("scope"), "users", "movies", "pairs",
-            (F.col("pairs") / (F.col("users") * F.col("movies"))).alias("density"),
+    scopes = sums.select(
+        F.expr(
+            "stack(2, 'all', users_all, movies_all, pairs_all, "
+            "'active', users_active, movies_active, pairs_active) AS (scope, users, movies, pairs)"
         )
-
-    return scope("all", tagged).unionByName(scope("active", tagged.where("active")))
+    )
+    return scopes.select(
+        "scope", "users", "movies", "pairs",
+        (F.col("pairs") / (F.col("users") * F.col("movies"))).alias("density"),
+    )
 
 
 def repeat_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

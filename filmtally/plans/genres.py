@@ -9,7 +9,7 @@ rating, and the hot movie's many ratings collapse before they meet it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmtally.functions.dates import utc_year
@@ -45,20 +45,17 @@ def top_genre_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per genre: fanned-out rating rows, distinct users and movies, and the
-    mean rating. Per-movie parts are summed before the genre join."""
+    mean rating. Mean parts are summed per (user, movie) before the genre
+    join, and one aggregate per genre takes every figure, so the ratings are
+    read once."""
     t = tables(spark, data_dir)
-    per_movie = t.ratings.groupBy("movie_id").agg(*mean_parts("rating"))
+    per_pair = t.ratings.groupBy("user_id", "movie_id").agg(*mean_parts("rating"))
     genres = t.movie_genres.select("movie_id", "genre")
-    by_genre = per_movie.join(genres, "movie_id").groupBy("genre").agg(
-        *sum_mean_parts(), F.count(F.lit(1)).alias("movie_count")
-    )
-    users = (
-        t.ratings.select("user_id", "movie_id").distinct()
-        .join(genres, "movie_id")
-        .select("genre", "user_id").distinct()
-        .groupBy("genre").agg(F.count(F.lit(1)).alias("user_count"))
-    )
-    return by_genre.join(users, "genre").select(
+    return per_pair.join(genres, "movie_id").groupBy("genre").agg(
+        *sum_mean_parts(),
+        F.countDistinct("user_id").alias("user_count"),
+        F.countDistinct("movie_id").alias("movie_count"),
+    ).select(
         "genre",
         F.col("_m_n").alias("rating_rows"),
         "user_count",
@@ -102,12 +99,13 @@ def gender_genre_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     genres = t.movie_genres.select("movie_id", "genre")
     per_pair = per_gender_movie.join(genres, "movie_id").groupBy("gender", "genre").agg(*sum_mean_parts())
-    totals = per_pair.groupBy("gender").agg(F.sum("_m_n").alias("_total"))
-    return per_pair.join(totals, "gender").select(
+    # A window over the small (gender, genre) table, not a second pass.
+    total = F.sum("_m_n").over(Window.partitionBy("gender"))
+    return per_pair.select(
         "gender",
         "genre",
         F.col("_m_n").alias("rating_rows"),
-        (F.col("_m_n") / F.col("_total")).alias("share"),
+        (F.col("_m_n") / total).alias("share"),
         finish_mean_of().alias("avg_rating"),
     )
 
@@ -119,13 +117,13 @@ def genre_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     per_movie_year = t.ratings.groupBy("movie_id", year).agg(*mean_parts("rating"))
     genres = t.movie_genres.select("movie_id", "genre")
     per_pair = per_movie_year.join(genres, "movie_id").groupBy("genre", "year").agg(*sum_mean_parts())
-    totals = per_pair.groupBy("year").agg(F.sum("_m_n").alias("_total"))
-    return per_pair.join(totals, "year").select(
+    total = F.sum("_m_n").over(Window.partitionBy("year"))
+    return per_pair.select(
         "genre",
         F.col("year").cast("int").alias("year"),
         F.col("_m_n").alias("rating_rows"),
         finish_mean_of().alias("avg_rating"),
-        (F.col("_m_n") / F.col("_total")).alias("share"),
+        (F.col("_m_n") / total).alias("share"),
     )
 
 

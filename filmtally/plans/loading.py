@@ -113,49 +113,49 @@ def input_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rule_counts(t: Tables) -> DataFrame:
     """``(rule, row_count)`` for the eight input checks of the rating lines.
 
-    The six per-row rules are counted in one pass over the lines; the
-    duplicate and orphan rules each need one de-duplicating aggregate."""
-    fields = parsing.rating_fields(t.rating_lines)
-    readable = F.col("readable")
-    nan = F.isnan("rating")
-    per_row = fields.agg(
-        F.count_if(~readable).alias("malformed"),
-        F.count_if(readable & (F.col("user_id") == 0)).alias("user_id_zero"),
-        F.count_if(readable & (F.col("user_id") < 1)).alias("user_id_below_1"),
-        F.count_if(readable & (F.col("movie_id") < 1)).alias("movie_id_below_1"),
-        F.count_if(readable & nan).alias("rating_nan"),
-        F.count_if(
-            readable & ~nan & ((F.col("rating") < 1) | (F.col("rating") > 5))
-        ).alias("rating_out_of_range"),
-        F.count_if(readable).alias("parsed"),
+    The lines are parsed once. Parsed rows are grouped into distinct rows
+    with their number of copies; one aggregate over those groups (joined to
+    the known user and movie ids) gives every rule, and the unreadable lines
+    are the raw lines (counted from file metadata) minus the parsed rows."""
+    grouped = t.parsed_ratings.groupBy("user_id", "movie_id", "rating", "ts").agg(
+        F.count(F.lit(1)).alias("copies")
     )
-    rules = per_row.select(
+    known_users = t.users.select("user_id", F.lit(True).alias("_u"))
+    known_movies = t.movies.select("movie_id", F.lit(True).alias("_m"))
+    flagged = grouped.join(known_users, "user_id", "left").join(known_movies, "movie_id", "left")
+    u, m, r, copies = F.col("user_id"), F.col("movie_id"), F.col("rating"), F.col("copies")
+    nan = F.isnan(r)
+    valid = ~nan & (u >= 1) & (m >= 1) & r.between(1.0, 5.0)
+
+    def rows_where(cond):
+        return F.coalesce(F.sum(F.when(cond, copies)), F.lit(0))
+
+    per_rule = flagged.agg(
+        F.coalesce(F.sum(copies), F.lit(0)).alias("parsed"),
+        rows_where(u == 0).alias("user_id_zero"),
+        rows_where(u < 1).alias("user_id_below_1"),
+        rows_where(m < 1).alias("movie_id_below_1"),
+        rows_where(nan).alias("rating_nan"),
+        rows_where(~nan & ((r < 1) | (r > 5))).alias("rating_out_of_range"),
+        (F.coalesce(F.sum(copies), F.lit(0)) - F.count(F.lit(1))).alias("duplicate"),
+        F.count_if(valid & (F.col("_u").isNull() | F.col("_m").isNull())).alias("orphan"),
+    )
+    raw = t.rating_lines.agg(F.count(F.lit(1)).alias("raw"))
+    parsed = per_rule.select(
         F.expr(
-            "stack(6, 'malformed', malformed, 'user_id_zero', user_id_zero, "
-            "'user_id_below_1', user_id_below_1, 'movie_id_below_1', movie_id_below_1, "
-            "'rating_nan', rating_nan, 'rating_out_of_range', rating_out_of_range) "
+            "stack(7, 'user_id_zero', user_id_zero, 'user_id_below_1', user_id_below_1, "
+            "'movie_id_below_1', movie_id_below_1, 'rating_nan', rating_nan, "
+            "'rating_out_of_range', rating_out_of_range, 'duplicate', duplicate, 'orphan', orphan) "
             "AS (rule, row_count)"
         )
     )
-    distinct_rows = t.parsed_ratings.distinct().agg((-F.count(F.lit(1))).alias("v"))
-    duplicate = (
-        per_row.select(F.col("parsed").alias("v"))
-        .unionByName(distinct_rows)
+    malformed = (
+        raw.select(F.col("raw").alias("v"))
+        .unionByName(per_rule.select((-F.col("parsed")).alias("v")))
         .agg(F.sum("v").alias("row_count"))
-        .select(F.lit("duplicate").alias("rule"), "row_count")
-    )
-    valid = cleaning.in_range(t.parsed_ratings).distinct()
-    known_users = t.users.select("user_id", F.lit(True).alias("_u"))
-    known_movies = t.movies.select("movie_id", F.lit(True).alias("_m"))
-    orphan = (
-        valid.join(known_users, "user_id", "left")
-        .join(known_movies, "movie_id", "left")
-        .agg(F.count_if(F.col("_u").isNull() | F.col("_m").isNull()).alias("row_count"))
-        .select(F.lit("orphan").alias("rule"), "row_count")
-    )
-    return rules.unionByName(duplicate).unionByName(orphan).select(
-        "rule", F.col("row_count").cast("bigint")
+        .select(F.lit("malformed").alias("rule"), "row_count")
     )
+    return malformed.unionByName(parsed).select("rule", F.col("row_count").cast("bigint"))
 
 
 def quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:

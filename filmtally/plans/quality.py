@@ -56,13 +56,16 @@ def orphan_id_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     users = t.users.select("user_id", F.lit(True).alias("_u"))
     movies = t.movies.select("movie_id", F.lit(True).alias("_m"))
     flagged = valid.join(users, "user_id", "left").join(movies, "movie_id", "left")
-    by_user = flagged.where(F.col("_u").isNull()).groupBy(F.col("user_id").alias("id")).agg(
-        F.count(F.lit(1)).alias("rating_rows")
-    ).select(F.lit("user").alias("kind"), "id", "rating_rows")
-    by_movie = flagged.where(F.col("_m").isNull()).groupBy(F.col("movie_id").alias("id")).agg(
-        F.count(F.lit(1)).alias("rating_rows")
-    ).select(F.lit("movie").alias("kind"), "id", "rating_rows")
-    return by_user.unionByName(by_movie)
+    missing = F.filter(
+        F.array(
+            F.when(F.col("_u").isNull(), F.struct(F.lit("user").alias("kind"), F.col("user_id").alias("id"))),
+            F.when(F.col("_m").isNull(), F.struct(F.lit("movie").alias("kind"), F.col("movie_id").alias("id"))),
+        ),
+        lambda x: x.isNotNull(),
+    )
+    # One pass: a row missing both ids counts under both.
+    refs = flagged.select(F.explode(missing).alias("ref")).select("ref.kind", "ref.id")
+    return refs.groupBy("kind", "id").agg(F.count(F.lit(1)).alias("rating_rows"))
 
 
 def conflicting_user_records(spark: SparkSession, data_dir: str) -> DataFrame:

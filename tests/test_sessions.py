@@ -3,7 +3,7 @@
 import random
 
 from filmtally import schemas
-from filmtally.plans.activity import session_numbers
+from filmtally.plans.activity import session_rows, session_starts
 
 
 def brute_force(rows, gap):
@@ -32,5 +32,5 @@ def test_sessions_match_brute_force(spark):
             t += rng.choice([0, 1, 1799, 1800, 1801, 3600, 7])
             rows.append((user, rng.randrange(1, 50), 3.0, t))
     df = spark.createDataFrame(rows, schemas.RATINGS)
-    got = {(r.user_id, r.ts): r.session_no for r in session_numbers(df, 1800).collect()}
+    got = {(r.user_id, r.ts): r.session_no for r in session_rows(session_starts(df, 1800)).collect()}
     assert got == brute_force(rows, 1800)
