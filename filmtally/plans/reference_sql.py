@@ -444,6 +444,23 @@ SELECT a.movie_id AS movie_a, b.movie_id AS movie_b, count(*) AS common_users,
 FROM entries a JOIN entries b ON a.user_id = b.user_id AND a.movie_id < b.movie_id
 GROUP BY 1, 2 HAVING count(*) >= 10"""
 
+RELEASE_DECADE_STATS = CLEAN_TABLES + f""",
+kept_dates AS (
+  SELECT movie_id, year(d) AS release_year FROM (
+    SELECT movie_id, d, row_number() OVER (PARTITION BY movie_id ORDER BY title, d NULLS FIRST) AS rn
+    FROM (SELECT movie_id, title,
+                 CASE WHEN regexp_matches(p[3], '^[0-9]{{2}}-[A-Z][a-z]{{2}}-[0-9]{{4}}$')
+                      THEN try_strptime(p[3], '%d-%b-%Y')::DATE END AS d
+          FROM parsed_movies WHERE movie_id >= 1))
+  WHERE rn = 1),
+per_movie AS (
+  SELECT movie_id, count(*) AS n, sum(round(rating * 10000)::BIGINT) AS units
+  FROM clean_ratings GROUP BY movie_id)
+SELECT (k.release_year // 10 * 10)::INT AS decade, count(*) AS movies, count(p.n) AS rated_movies,
+       coalesce(sum(p.n), 0) AS rating_rows, {_mean_of('sum(p.units)', 'sum(p.n)')} AS avg_rating
+FROM kept_dates k LEFT JOIN per_movie p USING (movie_id)
+GROUP BY 1"""
+
 # Statement per job name.
 BY_QUERY = {
     "average_movie_ratings": AVERAGE_MOVIE_RATINGS,
@@ -500,4 +517,5 @@ BY_QUERY = {
     "upsert_wide_cells": UPSERT_WIDE_CELLS,
     "scan_wide_cells": SCAN_WIDE_CELLS,
     "movie_similarity_cosine": MOVIE_SIMILARITY_COSINE,
+    "release_decade_stats": RELEASE_DECADE_STATS,
 }
