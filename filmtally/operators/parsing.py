@@ -65,7 +65,8 @@ def rating_fields(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Tab-separated ``user_id, movie_id, rating, ts`` rows, one per readable
-    line, with no range or reference checks (0, 6, negatives and NaN pass)."""
+    line, with no range checks and no check that the ids are known (0, 6,
+    negatives and NaN pass)."""
     return rating_fields(lines).where("readable").select(*RATING_COLUMNS)
 
 
