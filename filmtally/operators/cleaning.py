@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmtally.operators.parsing import USER_COLUMNS, genre_flags
+from filmtally.operators.tables import smallest_per_key
 from filmtally import schemas
 
 
@@ -29,22 +30,12 @@ def valid_users(parsed_users: DataFrame) -> DataFrame:
 def clean_users(parsed_users: DataFrame) -> DataFrame:
     """One profile per valid user id: the smallest by (age, gender,
     occupation, zip), text compared by code point and kept exactly."""
-    profile = F.min(F.struct("age", "gender", "occupation", "zip")).alias("p")
-    return (
-        valid_users(parsed_users)
-        .groupBy("user_id")
-        .agg(profile)
-        .select("user_id", *[F.col(f"p.{c}").alias(c) for c in USER_COLUMNS[1:]])
-    )
+    return smallest_per_key(valid_users(parsed_users).select(*USER_COLUMNS), ["user_id"])
 
 
 def clean_movies(parsed_movies: DataFrame) -> DataFrame:
     """One row per movie id >= 1, with the smallest title (empty is smallest)."""
-    return (
-        parsed_movies.where(F.col("movie_id") >= 1)
-        .groupBy("movie_id")
-        .agg(F.min("title").alias("title"))
-    )
+    return smallest_per_key(parsed_movies.where(F.col("movie_id") >= 1).select("movie_id", "title"), ["movie_id"])
 
 
 def bounded_labels(labels: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmtally import schemas
+from filmtally.operators.tables import conform
 from filmtally.plans import answers
 from filmtally.plans.loading import row_counts, written_clean_tables
 from filmtally.plans.tables import Tables, tables
@@ -50,7 +51,7 @@ def compute_answers(t: Tables, params: BatchParams = BatchParams()) -> dict[str,
 
 def _conformed(name: str, df: DataFrame) -> DataFrame:
     schema, _ = schemas.ANSWER_TABLES[name]
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+    return conform(df, schema)
 
 
 def compare_tables(name: str, expected: DataFrame, stored: DataFrame) -> DataFrame:

@@ -119,14 +119,32 @@ class KeyedStore:
 
     def _committed(self, name: str) -> list[int]:
         base = self._table_dir(name)
+        floor = self._meta(name).get("dropped_after", -1)
         return [v for v in self._versions(name)
-                if self._files.exists(posixpath.join(base, f"v-{v:06d}", _MARKER))]
+                if v > floor and self._files.exists(posixpath.join(base, f"v-{v:06d}", _MARKER))]
+
+    def _meta(self, name: str) -> dict:
+        meta = posixpath.join(self._table_dir(name), _META)
+        return json.loads(self._files.read_text(meta)) if self._files.exists(meta) else {}
 
     def exists(self, name: str) -> bool:
-        """True once the table has been created."""
+        """True once the table has been created, until it is dropped."""
         if self._files is None:
             return True
-        return self._files.exists(posixpath.join(self._table_dir(name), _META))
+        meta = posixpath.join(self._table_dir(name), _META)
+        return self._files.exists(meta) and not json.loads(self._files.read_text(meta)).get("dropped")
+
+    def drop(self, name: str) -> None:
+        """Drops a table if present. The drop is recorded in the table's
+        metadata; its files stay where they are (the store never deletes),
+        and creating the table again starts from an empty table."""
+        if self._files is None or not self.exists(name):
+            return
+        meta = posixpath.join(self._table_dir(name), _META)
+        info = json.loads(self._files.read_text(meta))
+        info["dropped"] = True
+        info["dropped_after"] = max(self._versions(name), default=-1)
+        self._files.write_text(meta, json.dumps(info))
 
     def tables(self) -> list[str]:
         """Names of the created tables."""
@@ -148,9 +166,11 @@ class KeyedStore:
         reads as empty."""
         if self._files is None or self.exists(name):
             return
+        # A table created again after a drop ignores the versions before it.
+        floor = self._meta(name).get("dropped_after", -1)
         self._files.write_text(
             posixpath.join(self._table_dir(name), _META),
-            json.dumps({"key": list(key), "schema": json.loads(schema.json())}),
+            json.dumps({"key": list(key), "schema": json.loads(schema.json()), "dropped_after": floor}),
         )
 
     # Reads and writes --------------------------------------------------

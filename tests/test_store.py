@@ -85,3 +85,17 @@ def test_store_reads_keep_declared_types(spark, store):
     store.upsert("users_under_20", df.withColumn("user_id", F.col("user_id").cast("bigint")))
     back = store.read("users_under_20")
     assert back.schema == schema and back.first().zip == "01234"
+
+
+def test_drop_then_create_starts_empty(spark, store):
+    schema = spark.createDataFrame([], SCHEMA).schema
+    store.create("t", schema, ("k",))
+    store.upsert("t", spark.createDataFrame([(1, "a")], SCHEMA))
+    assert store.tables() == ["t"]
+    store.drop("t")
+    store.drop("t")  # dropping an absent table is harmless
+    assert store.tables() == []
+    store.create("t", schema, ("k",))
+    assert rows(store.read("t")) == []
+    store.upsert("t", spark.createDataFrame([(2, "b")], SCHEMA))
+    assert rows(store.read("t")) == [(2, "b")]
