@@ -77,10 +77,9 @@ def load_movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the clean tables and returns the clean rating table: valid,
-    de-duplicated ratings of known users and movies."""
-    folder = new_run_dir(spark, "clean")
-    return written_clean_tables(tables(spark, data_dir), folder).ratings
+    """Writes and returns the clean rating table: valid, de-duplicated
+    ratings of known users and movies (orphans dropped)."""
+    return write_table(tables(spark, data_dir).ratings, new_run_dir(spark, "clean-ratings"))
 
 
 def row_counts(t: Tables) -> DataFrame:
