@@ -11,9 +11,11 @@ tables read once when a job starts.
   later is still dropped; give the session a RocksDB state store provider
   when that state outgrows memory.
 * The ``start_*`` jobs below it read the clean table as a stream and keep
-  keyed tables current. Each is a stateful aggregation in update mode whose
-  micro-batches upsert the *absolute* values of the changed keys into a
-  keyed store, so replaying a batch after a failure rewrites the same rows.
+  keyed tables current. Each is a stateful aggregation (or, for favourite
+  genres, a per-user state of at most one count per genre) in update mode
+  whose micro-batches upsert the *absolute* values of the changed keys into
+  a keyed store, so replaying a batch after a failure rewrites the same
+  rows.
 * ``start_late_lines_log`` appends lines that land more than a day after
   their event time.
 
@@ -24,12 +26,17 @@ stop neither loses nor counts a line twice.
 from __future__ import annotations
 
 import posixpath
+import sys
 from dataclasses import dataclass
 
+import pandas as pd
+from pyspark import cloudpickle
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from filmtally import schemas
 from filmtally.functions.dates import utc_date
@@ -40,7 +47,7 @@ from filmtally.plans.quality import LATE_AFTER_SECONDS, lateness_seconds
 from filmtally.sources.store import KeyedStore
 
 ACTIVE_MIN_RATINGS = 50
-TOTAL_MARK = "\u0000total"  # sorts before every genre name; never a genre
+TOTAL_MARK = ops.TOTAL_MARK
 
 
 @dataclass
@@ -211,51 +218,79 @@ def start_user_activity(
     )
 
 
+FAVOURITE_STATE = "genres array<string>, counts array<bigint>, total bigint"
+FAVOURITE_OUT = "user_id bigint, total_ratings bigint, favourite_genre string, genre_count bigint"
+
+
+def fold_genre_counts(min_ratings: int):
+    """The per-user state update of :func:`start_favourite_genres`: adds a
+    batch's genre rows to the user's counts and emits the user's favourite
+    once they have ``min_ratings`` ratings. Only pandas is used, so the
+    function travels to executors by value."""
+
+    def update(key, batches, state):
+        if state.exists:
+            genres, counts, total = state.get
+            tally = dict(zip(genres, counts))
+        else:
+            tally, total = {}, 0
+        for pdf in batches:
+            seen = pdf["genre"].value_counts()
+            for genre, n in seen.items():
+                if genre == TOTAL_MARK:
+                    total += int(n)
+                else:
+                    tally[genre] = tally.get(genre, 0) + int(n)
+        state.update((list(tally), [tally[g] for g in tally], total))
+        if total >= min_ratings and tally:
+            best = min(tally, key=lambda g: (-tally[g], g))
+            yield pd.DataFrame({
+                "user_id": [key[0]], "total_ratings": [total],
+                "favourite_genre": [best], "genre_count": [tally[best]],
+            })
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    return update
+
+
 def start_favourite_genres(
     clean: DataFrame, catalogue: Catalogue, store: KeyedStore, checkpoint_dir: str,
     min_ratings: int = ACTIVE_MIN_RATINGS, trigger_once: bool = True,
 ) -> StreamingQuery:
     """Keeps ``user_favourite_genres`` (by user_id) current.
 
-    One stateful count per (user, genre) also counts each user's total under
-    a reserved mark. Each batch upserts the changed counts, then recomputes
-    the favourite of the changed users from the stored counts; a user enters
-    the table on reaching ``min_ratings`` and, counts only growing, stays."""
-    genres = catalogue.movie_genres.groupBy("movie_id").agg(F.collect_list("genre").alias("genres"))
-    tagged = clean.join(genres, "movie_id", "left").select(
+    Each rating is spread over its movie's genres plus a mark that counts the
+    user's total. A per-user state (at most one count per genre) folds in
+    each batch and emits the users whose favourite may have changed, once
+    they reach ``min_ratings``; only those users are upserted, so a batch
+    costs in proportion to its own rows, not to the stored table."""
+    genres = ops.genre_lists(catalogue.movie_genres)
+    spread = clean.join(genres, "movie_id", "left").select(
         "user_id",
         F.explode(
             F.concat(F.array(F.lit(TOTAL_MARK)), F.coalesce("genres", F.array().cast("array<string>")))
         ).alias("genre"),
     )
-    counts = tagged.groupBy("user_id", "genre").agg(F.count(F.lit(1)).alias("genre_count"))
-    store.create("user_genre_counts", _schema("user_id bigint, genre string, genre_count bigint"),
-                 ("user_id", "genre"))
+    favourites = spread.groupBy("user_id").applyInPandasWithState(
+        fold_genre_counts(min_ratings), FAVOURITE_OUT, FAVOURITE_STATE, "update",
+        GroupStateTimeout.NoTimeout,
+    )
     store.create("user_favourite_genres", *schemas.ANSWER_TABLES["user_favourite_genres"])
     profiles = catalogue.users
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        store.upsert("user_genre_counts", batch)
-        changed = batch.select("user_id").distinct()
-        stored = store.read("user_genre_counts").join(changed, "user_id", "left_semi")
-        totals = stored.where(F.col("genre") == TOTAL_MARK).select(
-            "user_id", F.col("genre_count").alias("total_ratings")
-        ).where(F.col("total_ratings") >= min_ratings)
-        best = ops.top_genre(stored.where(F.col("genre") != TOTAL_MARK))
-        rows = best.join(totals, "user_id").join(profiles, "user_id", "left").select(
+        rows = batch.join(profiles, "user_id", "left").select(
             F.col("user_id").cast("int").alias("user_id"),
             F.col("age").cast("int").alias("age"),
             "gender", "occupation", "zip",
             F.col("total_ratings").cast("int").alias("total_ratings"),
-            F.col("genre").alias("favourite_genre"),
+            "favourite_genre",
             F.col("genre_count").cast("int").alias("genre_count"),
         )
         store.upsert("user_favourite_genres", rows)
-        batch.unpersist()
 
     return _run(
-        counts.writeStream.outputMode("update").foreachBatch(write)
+        favourites.writeStream.outputMode("update").foreachBatch(write)
         .option("checkpointLocation", posixpath.join(checkpoint_dir, "favourites")),
         trigger_once,
     )
