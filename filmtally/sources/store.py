@@ -45,6 +45,15 @@ def shared_work_dir(spark: SparkSession) -> str:
     return path
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Points ``SparkContext`` checkpoints (``DataFrame.checkpoint``, MLlib's
+    iterative checkpoints) at the shared work folder when none is set."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_work_dir(spark))
+    return sc.getCheckpointDir()
+
+
 def new_run_dir(spark: SparkSession, prefix: str) -> str:
     """A fresh folder, unique to this run, under the shared work folder."""
     return posixpath.join(shared_work_dir(spark).rstrip("/"), f"{prefix}-{uuid.uuid4().hex}")
