@@ -105,8 +105,38 @@ def row_counts(t: Tables) -> DataFrame:
 
 
 def input_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw, parsed and clean row counts of each input relation."""
-    return row_counts(tables(spark, data_dir))
+    """Raw, parsed and clean row counts of each input relation. The rating
+    lines are parsed once: parsed and clean counts come from one aggregate
+    over the distinct parsed rows (a distinct row is clean when valid and
+    of a known user and movie)."""
+    t = tables(spark, data_dir)
+    known = F.col("_u").isNotNull() & F.col("_m").isNotNull()
+    ratings = _rating_groups(t).agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("parsed"),
+        F.count_if(_valid_rating() & known).alias("clean"),
+    ).select(
+        F.lit("ratings").alias("relation"),
+        F.expr("stack(2, 'parsed', parsed, 'clean', clean) AS (stage, row_count)"),
+    )
+    others = row_counts(t).where(~((F.col("relation") == "ratings") & F.col("stage").isin("parsed", "clean")))
+    return others.unionByName(ratings).select("relation", "stage", F.col("row_count").cast("bigint"))
+
+
+def _rating_groups(t: Tables) -> DataFrame:
+    """Distinct parsed rating rows with their number of ``copies`` and
+    whether their user (``_u``) and movie (``_m``) are known. The lines are
+    parsed once; every load figure of the ratings is an aggregate of this."""
+    grouped = t.parsed_ratings.groupBy("user_id", "movie_id", "rating", "ts").agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+    known_users = t.users.select("user_id", F.lit(True).alias("_u"))
+    known_movies = t.movies.select("movie_id", F.lit(True).alias("_m"))
+    return grouped.join(known_users, "user_id", "left").join(known_movies, "movie_id", "left")
+
+
+def _valid_rating():
+    r = F.col("rating")
+    return ~F.isnan(r) & (F.col("user_id") >= 1) & (F.col("movie_id") >= 1) & r.between(1.0, 5.0)
 
 
 def quality_rule_counts(t: Tables) -> DataFrame:
@@ -116,15 +146,10 @@ def quality_rule_counts(t: Tables) -> DataFrame:
     with their number of copies; one aggregate over those groups (joined to
     the known user and movie ids) gives every rule, and the unreadable lines
     are the raw lines (counted from file metadata) minus the parsed rows."""
-    grouped = t.parsed_ratings.groupBy("user_id", "movie_id", "rating", "ts").agg(
-        F.count(F.lit(1)).alias("copies")
-    )
-    known_users = t.users.select("user_id", F.lit(True).alias("_u"))
-    known_movies = t.movies.select("movie_id", F.lit(True).alias("_m"))
-    flagged = grouped.join(known_users, "user_id", "left").join(known_movies, "movie_id", "left")
+    flagged = _rating_groups(t)
     u, m, r, copies = F.col("user_id"), F.col("movie_id"), F.col("rating"), F.col("copies")
     nan = F.isnan(r)
-    valid = ~nan & (u >= 1) & (m >= 1) & r.between(1.0, 5.0)
+    valid = _valid_rating()
 
     def rows_where(cond):
         return F.coalesce(F.sum(F.when(cond, copies)), F.lit(0))
