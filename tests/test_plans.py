@@ -75,3 +75,19 @@ def test_quality_counts_parse_once(spark):
         if "rating_lines.parquet" in line and "ReadSchema: struct<line:string>" in line
     ]
     assert len(parsing_scans) == 1
+
+
+def test_sessions_partition_by_user_and_time_bucket(t):
+    from filmtally.plans.activity import session_starts
+
+    plan = plan_text(session_starts(t.ratings))
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and all("user_id" in w and "bucket" in w for w in windows)
+
+
+def test_similarity_joins_on_user_and_block_pair(t):
+    from filmtally.plans.similarity import cosine_similarity
+
+    plan = plan_text(cosine_similarity(t.ratings, 10, movies_per_block=256))
+    joins = [line for line in plan.splitlines() if "Join [" in line and "lo#" in line]
+    assert joins and all("user_id" in j and "hi#" in j for j in joins)
