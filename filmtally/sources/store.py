@@ -205,7 +205,9 @@ class KeyedStore:
 
     def upsert(self, name: str, rows: DataFrame) -> None:
         """Writes ``rows`` so that each replaces the stored row with the same
-        key; stored rows with other keys stay. Null keys are rejected."""
+        key; stored rows with other keys stay. Null keys are rejected. When a
+        key repeats within ``rows``, one of its rows is kept, so the table
+        stays unique by key."""
         key = self.key(name) if self._files is not None else tuple(self.options.get("key", "").split(","))
         schema = self.schema(name) if self._files is not None else rows.schema
         no_null_key = F.lit(True)
@@ -220,12 +222,9 @@ class KeyedStore:
             checked.write.format(self.format).mode("append").options(
                 table=name, **self.options).save()
             return
-        if not self._committed(name):
-            # The first write has nothing to merge with.
-            self._commit(name, checked)
-            return
         # One pass over the new rows: tag both sides, keep the newest row of
         # each key. Both sides are shuffled once by key; nothing is broadcast.
+        # (A first write merges with an empty table.)
         names = [f.name for f in schema]
         others = [c for c in names if c not in key]
         tagged = self.read(name).select(*names, F.lit(0).alias("_src")).unionByName(

@@ -99,3 +99,11 @@ def test_drop_then_create_starts_empty(spark, store):
     assert rows(store.read("t")) == []
     store.upsert("t", spark.createDataFrame([(2, "b")], SCHEMA))
     assert rows(store.read("t")) == [(2, "b")]
+
+
+def test_repeated_keys_in_one_write_keep_one_row(spark, store):
+    schema = spark.createDataFrame([], SCHEMA).schema
+    store.create("t", schema, ("k",))
+    store.upsert("t", spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], SCHEMA))
+    got = rows(store.read("t"))
+    assert len(got) == 2 and got[1] == (2, "c") and got[0][0] == 1
