@@ -22,6 +22,25 @@ RECOMMENDED = {
 }
 
 
+def cluster_settings(total_cores: int) -> dict[str, str]:
+    """Settings for a large cluster, to merge into a session's config.
+
+    Shuffles start with about three partitions per core and adaptive
+    execution coalesces them to ~256 MB each, so a stage neither spills from
+    huge partitions nor drowns in tiny tasks; input splits are 256 MB;
+    streaming state (the de-duplication keys of the clean sink grow with the
+    distinct ratings) lives in RocksDB on local disk, checkpointed to the
+    shared checkpoint folder."""
+    return {
+        **RECOMMENDED,
+        "spark.sql.shuffle.partitions": str(max(200, 3 * total_cores)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def configure(spark: SparkSession) -> SparkSession:
     for key, value in RECOMMENDED.items():
         spark.conf.set(key, value)
