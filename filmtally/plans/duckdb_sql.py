@@ -461,6 +461,15 @@ SELECT (k.release_year // 10 * 10)::INT AS decade, count(*) AS movies, count(p.n
 FROM kept_dates k LEFT JOIN per_movie p USING (movie_id)
 GROUP BY 1"""
 
+TITLE_SEARCH_INDEX = CLEAN_TABLES + r""",
+title_words AS (
+  SELECT movie_id, regexp_extract_all(strip_accents(lower(title)), '[\p{L}\p{Nd}]+') AS words
+  FROM clean_movies),
+positioned AS (
+  SELECT movie_id, unnest(words) AS word, unnest(range(1, len(words) + 1)) AS pos FROM title_words)
+SELECT word, movie_id, list(pos::INT ORDER BY pos) AS positions
+FROM positioned GROUP BY word, movie_id"""
+
 # Statement per job name.
 BY_QUERY = {
     "average_movie_ratings": AVERAGE_MOVIE_RATINGS,
@@ -518,4 +527,5 @@ BY_QUERY = {
     "scan_wide_cells": SCAN_WIDE_CELLS,
     "movie_similarity_cosine": MOVIE_SIMILARITY_COSINE,
     "release_decade_stats": RELEASE_DECADE_STATS,
+    "title_search_index": TITLE_SEARCH_INDEX,
 }
