@@ -91,3 +91,12 @@ def test_similarity_joins_on_user_and_block_pair(t):
     plan = plan_text(cosine_similarity(t.ratings, 10, movies_per_block=256))
     joins = [line for line in plan.splitlines() if "Join [" in line and "lo#" in line]
     assert joins and all("user_id" in j and "hi#" in j for j in joins)
+
+
+def test_movie_means_combine_before_the_shuffle(t):
+    plan = plan_text(answers.average_movie_ratings_of(t))
+    lines = plan.splitlines()
+    partial = [i for i, line in enumerate(lines) if "partial_sum" in line and "movie_id" in line]
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(movie_id" in line]
+    # Printed top-down: the exchange sits above (before) the partial aggregate.
+    assert partial and exchanges and min(exchanges) < max(partial)
