@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from filmtally.llm.files import written
 from filmtally.llm.tokens import encoder, tokenizer_file
@@ -78,7 +79,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     each packed on its own; equal lengths are packed in order of their
     document. An empty table gives an empty result."""
     groups = max(1, round(pieces.count() / GROUP_PIECES))
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
+    places = [T.StructField(name, T.LongType()) for name in ("sequence_id", "offset")]
 
     def fill(batches: Iterator) -> Iterator:
         import pandas as pd
@@ -91,7 +92,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
             group["sequence_id"] = number + (TaskContext.get().partitionId() << 32)
             yield group
 
-    return pieces.repartition(groups).mapInPandas(fill, schema)
+    return pieces.repartition(groups).mapInPandas(fill, T.StructType([*pieces.schema, *places]))
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
