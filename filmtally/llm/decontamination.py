@@ -128,6 +128,11 @@ def _search(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, item_id long, distance int, end long")
 
 
+def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``docs`` without those that hold a test item."""
+    return docs.join(leaked_items(docs, items).select("doc_id").distinct(), "doc_id", "left_anti")
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item found in a document, with its edit distance."""
     return leaked_items(spark.read.parquet(f"{data_dir}/documents.parquet"),

@@ -160,6 +160,12 @@ def near_duplicates(docs: DataFrame, words_each: int = SHINGLE_WORDS, distance:
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with the document of the smallest ``doc_id`` of each group only."""
+    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
+    return docs.join(first, "doc_id", "left_semi")
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and near-duplicate group."""
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))

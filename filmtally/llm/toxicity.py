@@ -227,6 +227,20 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         "doc_id", (1 / (1 + F.exp(-logit))).alias("toxicity"))
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` without the rows whose text scores ``threshold`` or more."""
+
+    def run(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        symbols = _Symbols(model.learned)
+        for batch in batches:
+            found = [clause_features(text, symbols) for text in batch.column("text").to_pylist()]
+            yield batch.filter(pa.array(model.scores(np.array(found, float).reshape(-1, 3)) < threshold))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """The quarter of documents whose labels are never learned from."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
