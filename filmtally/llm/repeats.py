@@ -34,8 +34,6 @@ from filmtally.llm.suffixes import common_prefixes, suffix_array
 WINDOW = 50
 #: Bytes of strings in one suffix array, which is fastest while it fits a processor's cache.
 ARRAY_BYTES = 250_000
-#: Parts of the data for each partition of a shuffle; one part is in memory at a time.
-PARTS_PER_TASK = 4
 
 
 def _dealt(parts: np.ndarray, columns: dict[str, np.ndarray]) -> Iterator[dict]:
@@ -100,7 +98,7 @@ def _shared_anchors(lists: DataFrame) -> DataFrame:
     return lists.groupBy("part").applyInPandas(run, "part int, anchors binary, bin int")
 
 
-STRINGS = "part int, anchors binary, docs binary, homes binary, starts binary, sizes binary, text binary"
+STRINGS = "part int, home int, anchors binary, docs binary, starts binary, sizes binary, text binary"
 
 
 def _shared_strings(docs: DataFrame, shared: DataFrame, parts: int, window: int) -> DataFrame:
@@ -134,22 +132,31 @@ def _shared_strings(docs: DataFrame, shared: DataFrame, parts: int, window: int)
         np.minimum.at(smallest, string, doc)
         first_doc = doc == smallest[string]
         different = list(seen)
-        homes = np.full(len(doc), key[0], np.int32)
         rows = []
         for row in _dealt((anchor[first_doc] % np.uint64(parts)).astype(np.int64), {
-                "anchors": anchor[first_doc], "docs": doc[first_doc], "homes": homes[first_doc],
-                "starts": start[first_doc], "sizes": size[first_doc].astype(np.int32), "text": string[first_doc]}):
+                "anchors": (anchor[first_doc] >> np.uint64(32)).astype(np.uint32), "docs": doc[first_doc],
+                "starts": start[first_doc].astype(np.int32), "sizes": size[first_doc].astype(np.int32), "text": string[first_doc]}):
             row["text"] = b"".join([different[i] for i in np.frombuffer(row["text"], np.int64)])
-            rows.append(row)
-        gone = ~first_doc
-        if gone.any():
-            rows.append({"part": key[0], "anchors": b"", "docs": doc[gone].tobytes(), "homes": homes[gone].tobytes(),
-                         "starts": start[gone].tobytes(), "sizes": size[gone].astype(np.int32).tobytes(), "text": None})
+            rows.append(row | {"home": key[0]})
+        doc, start, size = joined(doc[~first_doc], start[~first_doc], size[~first_doc])
+        if len(doc):
+            rows.append({"part": key[0], "home": key[0], "anchors": b"", "docs": doc.tobytes(),
+                         "starts": start.astype(np.int32).tobytes(), "sizes": size.astype(np.int32).tobytes(), "text": None})
         return pd.DataFrame(rows, columns=[c.split()[0] for c in STRINGS.split(", ")])
 
     return docs.groupBy("part").cogroup(shared.groupBy("part")).applyInPandas(run, STRINGS)
 
 
+def joined(doc: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Neighbouring stretches of one document that touch or overlap as one."""
+    order = np.lexsort((start, doc))
+    doc, start, end = doc[order], start[order], (start + size)[order]
+    # Stretches come from windows of one length, so later ones also end later.
+    new = np.flatnonzero(np.concatenate((np.ones(min(1, len(doc)), bool), (doc[1:] != doc[:-1]) | (start[1:] > end[:-1]))))
+    last = np.append(new[1:], len(doc))[:len(new)] - 1
+    return doc[new], start[new], end[last] - start[new]
+
+
 def covered(texts: list[bytes], docs: np.ndarray, window: int) -> Iterator[tuple[int, int, int]]:
     """String number, start and end of what is covered in different strings,
     given each one's smallest document.
@@ -183,13 +190,15 @@ def _covered_stretches(strings: DataFrame, window: int) -> DataFrame:
     def run(frame):
         import pandas as pd
 
-        done = frame[frame["text"].isna()]
-        out = [(_column(done, "homes", "<i4"), _column(done, "docs", "<i8"), _column(done, "starts", "<i8"),
-                _column(done, "sizes", "<i4").astype(np.int64))]
+        def stretch(rows):
+            homes = np.repeat(rows["home"].to_numpy(np.int32), [len(x) // 8 for x in rows["docs"]])
+            return (homes, _column(rows, "docs", "<i8"), _column(rows, "starts", "<i4").astype(np.int64),
+                    _column(rows, "sizes", "<i4").astype(np.int64))
+
+        out = [stretch(frame[frame["text"].isna()])]
         rest = frame[frame["text"].notna()]
-        docs, homes = _column(rest, "docs", "<i8"), _column(rest, "homes", "<i4")
-        starts, sizes = _column(rest, "starts", "<i8"), _column(rest, "sizes", "<i4").astype(np.int64)
-        anchors = _column(rest, "anchors", "<u8")
+        homes, docs, starts, sizes = stretch(rest)
+        anchors = _column(rest, "anchors", "<u4")
         text = b"".join(rest["text"])
         ends = np.cumsum(sizes)
         seen: dict[bytes, int] = {}
@@ -251,7 +260,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     window stay whole, and of texts with equal ``doc_id`` none is earlier. An
     empty table gives an empty result. Kept bytes may begin or end inside a
     character, since windows are counted in bytes."""
-    parts = PARTS_PER_TASK * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("document")
     docs = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int").alias("part"), rest)
     # Both uses of the grouped documents share one shuffle.
