@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
+#: 0001-01-01 00:00:00 and 9999-12-31 23:59:59.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
 def _col(c: Column | str) -> Column:
@@ -13,9 +15,11 @@ def _col(c: Column | str) -> Column:
 
 
 def utc_date(seconds: Column | str) -> Column:
-    """The UTC calendar date of an epoch-seconds value."""
+    """The UTC calendar date of an epoch-seconds value; null outside the years
+    1 to 9999, as for a time given in microseconds."""
     s = _col(seconds)
-    return F.date_from_unix_date(((s - F.pmod(s, F.lit(SECONDS_PER_DAY))) / SECONDS_PER_DAY).cast("int"))
+    date = F.date_from_unix_date(((s - F.pmod(s, F.lit(SECONDS_PER_DAY))) / SECONDS_PER_DAY).cast("int"))
+    return F.when(s.between(FIRST_SECOND, LAST_SECOND), date)
 
 
 def utc_month(seconds: Column | str) -> Column:

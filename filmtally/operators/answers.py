@@ -31,10 +31,11 @@ def rating_stats(ratings: DataFrame, by: str | Sequence[str] = "movie_id") -> Da
 
 def average_movie_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Mean and count of every rated movie with its title; unrated movies are
-    absent. Aggregating before the join means only one row per movie meets
-    the catalogue, whatever the skew of the ratings."""
+    absent, and so are ratings of movies that the catalogue lacks. Aggregating
+    before the join means only one row per movie meets the catalogue,
+    whatever the skew of the ratings."""
     stats = rating_stats(ratings)
-    return stats.join(movies, "movie_id", "left").select(
+    return stats.join(movies, "movie_id").select(
         F.col("movie_id").cast("int").alias("movie_id"),
         "title",
         "avg_rating",
@@ -120,13 +121,13 @@ def genre_lists(movie_genres: DataFrame) -> DataFrame:
     return movie_genres.groupBy("movie_id").agg(F.collect_list("genre").alias("genres"))
 
 
-def counts_with_totals(ratings: DataFrame, movie_genres: DataFrame) -> DataFrame:
+def counts_with_totals(ratings: DataFrame, lists: DataFrame) -> DataFrame:
     """``(user_id, genre, genre_count)`` plus one row per user whose genre is
     :data:`TOTAL_MARK` and whose count is the user's number of ratings. The
     ratings are read once: each (user, movie) count meets its movie's genre
     list and is spread over the genres and the total."""
     pairs = user_movie_counts(ratings)
-    listed = pairs.join(genre_lists(movie_genres), "movie_id", "left")
+    listed = pairs.join(lists, "movie_id", "left")
     spread = listed.select(
         "user_id", "n",
         F.explode(
@@ -137,12 +138,12 @@ def counts_with_totals(ratings: DataFrame, movie_genres: DataFrame) -> DataFrame
 
 
 def favourite_genres(
-    ratings: DataFrame, movie_genres: DataFrame, users: DataFrame, min_ratings: int = 50
+    ratings: DataFrame, lists: DataFrame, users: DataFrame, min_ratings: int = 50
 ) -> DataFrame:
-    """Each active user's most-rated genre with their profile. An active user
-    whose movies have no genre rows is absent. One aggregate per user takes
+    """Each active user's most-rated genre with their profile, given the
+    :func:`genre_lists` of the movies. An active user whose movies have no genre rows is absent. One aggregate per user takes
     both the total and the best genre (ties to the smaller name)."""
-    counts = counts_with_totals(ratings, movie_genres)
+    counts = counts_with_totals(ratings, lists)
     is_total = F.col("genre") == TOTAL_MARK
     per_user = counts.groupBy("user_id").agg(
         F.sum(F.when(is_total, F.col("genre_count"))).alias("total_ratings"),

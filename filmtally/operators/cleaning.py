@@ -78,15 +78,21 @@ def in_range(ratings: DataFrame) -> DataFrame:
     )
 
 
+def distinct_valid(parsed_ratings: DataFrame) -> DataFrame:
+    """Valid ratings, each once."""
+    return in_range(parsed_ratings).dropDuplicates(["user_id", "movie_id", "rating", "ts"])
+
+
+def of_known_users(ratings: DataFrame, users: DataFrame) -> DataFrame:
+    return ratings.join(users.select("user_id"), "user_id", "left_semi")
+
+
 def drop_orphans(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """Keeps ratings whose user and movie are both in the clean tables."""
-    return ratings.join(users.select("user_id"), "user_id", "left_semi").join(
-        movies.select("movie_id"), "movie_id", "left_semi"
-    )
+    return of_known_users(ratings, users).join(movies.select("movie_id"), "movie_id", "left_semi")
 
 
 def clean_ratings(parsed_ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """Valid, de-duplicated ratings of known users and movies. Repeat ratings
     of one movie by one user that differ in rating or time all stay."""
-    distinct = in_range(parsed_ratings).dropDuplicates(["user_id", "movie_id", "rating", "ts"])
-    return drop_orphans(distinct, users, movies).select("user_id", "movie_id", "rating", "ts")
+    return drop_orphans(distinct_valid(parsed_ratings), users, movies).select("user_id", "movie_id", "rating", "ts")

@@ -26,7 +26,7 @@ def _stored(spark: SparkSession, name: str, answer: DataFrame) -> DataFrame:
 
 
 def average_movie_ratings_of(t: Tables) -> DataFrame:
-    return ops.average_movie_ratings(t.ratings, t.movies)
+    return ops.average_movie_ratings(t.user_ratings, t.movies)
 
 
 def top10_movies_of(t: Tables, k: int = 10) -> DataFrame:
@@ -34,7 +34,7 @@ def top10_movies_of(t: Tables, k: int = 10) -> DataFrame:
 
 
 def user_favourite_genres_of(t: Tables, min_ratings: int = 50) -> DataFrame:
-    return ops.favourite_genres(t.ratings, t.movie_genres, t.users, min_ratings)
+    return ops.favourite_genres(t.ratings, t.genre_lists, t.users, min_ratings)
 
 
 def users_under_20_of(t: Tables, age: int = 20) -> DataFrame:

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from filmtally import schemas
 from filmtally.operators.tables import conform
@@ -54,15 +55,16 @@ def _conformed(name: str, df: DataFrame) -> DataFrame:
     return conform(df, schema)
 
 
-def compare_tables(name: str, expected: DataFrame, stored: DataFrame) -> DataFrame:
-    """``(table_name, missing_rows, extra_rows, schema_ok)`` for one table.
+def compare_tables(name: str, expected: DataFrame, stored: DataFrame, found: StructType | None = None) -> DataFrame:
+    """``(table_name, missing_rows, extra_rows, schema_ok)`` for one table;
+    ``found`` is the schema its files have, by default that of ``stored``.
 
     Rows are compared by column name with multiplicity, ignoring row and
     column order: both sides are counted per distinct row in one aggregate,
     so the comparison is a single shuffle whatever the table size."""
     schema, _ = schemas.ANSWER_TABLES[name]
     want = {(f.name, f.dataType) for f in schema}
-    schema_ok = {(f.name, f.dataType) for f in stored.schema} == want
+    schema_ok = {(f.name, f.dataType) for f in found or stored.schema} == want
     cols = [f.name for f in schema]
     tagged = _conformed(name, expected).select(*cols, F.lit(1).alias("_side")).unionByName(
         stored.select(*[F.col(c) for c in cols]).select(*cols, F.lit(-1).alias("_side"))
@@ -83,7 +85,7 @@ def compare_tables(name: str, expected: DataFrame, stored: DataFrame) -> DataFra
 
 def verify_store(store: KeyedStore, computed: dict[str, DataFrame]) -> DataFrame:
     """Read-back check of every stored answer, one row per table."""
-    parts = [compare_tables(n, df, store.read(n)) for n, df in computed.items()]
+    parts = [compare_tables(n, df, store.read(n), store.stored_schema(n)) for n, df in computed.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -113,13 +115,14 @@ class BatchResult:
 
 def run_batch(
     spark: SparkSession,
-    data_dir: str,
-    store_root: str,
+    source: str | Tables,
+    store: str | KeyedStore,
     work_dir: str,
     params: BatchParams = BatchParams(),
     verify: bool = True,
 ) -> BatchResult:
-    """Runs the whole job against the store at ``store_root``.
+    """Runs the whole job over a data folder, or over other inputs given as
+    ``Tables``, against a store or the store at a path.
 
     Clean tables are written below ``work_dir`` first (that cuts the lineage,
     so a lost executor recomputes from the written files, and each answer
@@ -127,12 +130,13 @@ def run_batch(
     one; when ``verify`` is set every stored table is read back and compared
     with its answer, and a difference raises.
     """
-    t = tables(spark, data_dir)
+    t = tables(spark, source) if isinstance(source, str) else source
     clean = written_clean_tables(t, posixpath.join(work_dir, "clean"))
     for row in row_counts(clean).collect():  # ten rows
         log.info("rows %s %s: %d", row.relation, row.stage, row.row_count)
 
-    store = KeyedStore(spark, store_root)
+    if isinstance(store, str):
+        store = KeyedStore(spark, store)
     for name, (schema, key) in schemas.ANSWER_TABLES.items():
         store.create(name, schema, key)
 

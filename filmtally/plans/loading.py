@@ -15,13 +15,7 @@ from pyspark.sql import functions as F
 
 from filmtally.operators import cleaning, parsing
 from filmtally.plans.tables import Tables, tables
-from filmtally.sources.store import new_run_dir
-
-
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Writes ``df`` as Parquet at ``path`` and returns it as read back."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from filmtally.sources.store import new_run_dir, write_table
 
 
 def written_clean_tables(t: Tables, folder: str) -> Tables:
@@ -29,13 +23,10 @@ def written_clean_tables(t: Tables, folder: str) -> Tables:
     ``Tables`` whose attributes read the written files. The rating lines are
     parsed once: the parsed rows are written, and both the clean ratings and
     the load counts read them (user and movie lines are small and parsed
-    again when counted). Users and movies are written before the ratings are
-    cleaned against them."""
-    out = Tables(t.spark, t.data_dir)
+    again when counted)."""
+    out = type(t)(t.spark, t.data_dir)
     out.__dict__["parsed_ratings"] = write_table(t.parsed_ratings, posixpath.join(folder, "parsed_ratings"))
-    out.__dict__["users"] = write_table(t.users, posixpath.join(folder, "users"))
-    out.__dict__["movies"] = write_table(t.movies, posixpath.join(folder, "movies"))
-    out.__dict__["movie_genres"] = write_table(t.movie_genres, posixpath.join(folder, "movie_genres"))
+    out.__dict__.update(users=t.users, movies=t.movies, movie_genres=t.movie_genres, genre_lists=t.genre_lists)
     ratings = cleaning.clean_ratings(out.parsed_ratings, out.users, out.movies)
     out.__dict__["ratings"] = write_table(ratings, posixpath.join(folder, "ratings"))
     return out
@@ -63,17 +54,17 @@ def decode_movie_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_clean_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes and returns the clean user table: one valid profile per id."""
-    return write_table(tables(spark, data_dir).users, new_run_dir(spark, "clean-users"))
+    return tables(spark, data_dir).users
 
 
 def load_clean_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes and returns the clean movie table: one title per valid id."""
-    return write_table(tables(spark, data_dir).movies, new_run_dir(spark, "clean-movies"))
+    return tables(spark, data_dir).movies
 
 
 def load_movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes and returns one row per movie and genre set on its lines."""
-    return write_table(tables(spark, data_dir).movie_genres, new_run_dir(spark, "movie-genres"))
+    return tables(spark, data_dir).movie_genres
 
 
 def load_clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

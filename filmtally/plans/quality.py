@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from filmtally.functions.dates import timestamp_utc_date
 from filmtally.operators import cleaning, parsing
-from filmtally.plans.loading import write_table
 from filmtally.plans.tables import Tables, tables
-from filmtally.sources.store import new_run_dir
+from filmtally.sources.store import new_run_dir, write_table
 
 LATE_AFTER_SECONDS = 86_400
 
@@ -127,10 +126,8 @@ def file_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lateness_seconds(ts_col: str = "ts"):
-    """Whole seconds from the event time ``ts`` to ``arrived_at``, rounded
-    down; computed on integer microseconds."""
-    micros = F.unix_micros("arrived_at") - F.col(ts_col) * F.lit(1_000_000)
-    return ((micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)).cast("bigint")
+    """Whole seconds from the event time ``ts`` to ``arrived_at``, rounded down."""
+    return F.unix_seconds("arrived_at") - F.col(ts_col)
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:

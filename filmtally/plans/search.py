@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from functools import lru_cache
 
@@ -12,9 +13,6 @@ from filmtally.plans.tables import tables
 
 # Words are maximal runs of Unicode letters and decimal digits.
 WORD = r"[\p{L}\p{Nd}]+"
-# Accent folding covers the code points below this bound (Latin, Greek,
-# Cyrillic and their extensions), which holds every Latin-1 title.
-FOLD_BELOW = 0x2000
 
 
 @lru_cache(maxsize=1)
@@ -25,7 +23,7 @@ def accent_folding() -> tuple[str, str]:
     decomposition, like ø, are left alone. Built from the Unicode database,
     not written out by hand."""
     src, dst = [], []
-    for cp in range(FOLD_BELOW):
+    for cp in range(sys.maxunicode + 1):
         ch = chr(cp)
         base = "".join(c for c in unicodedata.normalize("NFD", ch) if not unicodedata.combining(c))
         if len(base) == 1 and base != ch:

@@ -11,12 +11,14 @@ from pyspark.sql import SparkSession
 
 # Settings the plans are designed around: adaptive execution re-plans joins
 # from run-time sizes (broadcasting a side only when it is measured small) and
-# splits partitions of hot keys; times are UTC; ANSI mode makes a narrowing
+# splits partitions of hot keys, also where an
+# aggregate on the same key follows; times are UTC; ANSI mode makes a narrowing
 # cast that overflows fail instead of wrapping.
 RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
 }

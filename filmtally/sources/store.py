@@ -59,6 +59,12 @@ def new_run_dir(spark: SparkSession, prefix: str) -> str:
     return posixpath.join(shared_work_dir(spark).rstrip("/"), f"{prefix}-{uuid.uuid4().hex}")
 
 
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Writes ``df`` as Parquet at ``path`` and returns it as read back."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class _Files:
     """Thin access to the Hadoop file system of a path (HDFS, S3, local)."""
 
@@ -196,6 +202,16 @@ class KeyedStore:
         path = posixpath.join(self._table_dir(name), f"v-{committed[-1]:06d}")
         return self.spark.read.schema(self.schema(name)).parquet(path)
 
+    def stored_schema(self, name: str) -> T.StructType:
+        """Column names and types found in a table's stored files, whatever
+        schema it was created with."""
+        if self._files is None:
+            return self.read(name).schema
+        committed = self._committed(name)
+        if not committed:
+            return self.schema(name)
+        return self.spark.read.parquet(posixpath.join(self._table_dir(name), f"v-{committed[-1]:06d}")).schema
+
     def _commit(self, name: str, rows: DataFrame) -> None:
         versions = self._versions(name)
         nxt = (versions[-1] + 1) if versions else 0
@@ -206,9 +222,9 @@ class KeyedStore:
     def upsert(self, name: str, rows: DataFrame) -> None:
         """Writes ``rows`` so that each replaces the stored row with the same
         key; stored rows with other keys stay. Null keys are rejected. When a
-        key repeats within ``rows``, one of its rows is kept, so the table
-        stays unique by key."""
-        key = self.key(name) if self._files is not None else tuple(self.options.get("key", "").split(","))
+        key repeats within ``rows``, the row that sorts last by its other
+        columns is kept, so the table stays unique by key."""
+        key = self.key(name) if self._files is not None else [k for k in self.options.get("key", "").split(",") if k]
         schema = self.schema(name) if self._files is not None else rows.schema
         no_null_key = F.lit(True)
         for k in key:
@@ -230,7 +246,7 @@ class KeyedStore:
         tagged = self.read(name).select(*names, F.lit(0).alias("_src")).unionByName(
             checked.select(*names, F.lit(1).alias("_src"))
         )
-        latest = F.max_by(F.struct(*others), F.col("_src")).alias("_row")
+        latest = F.max(F.struct("_src", *others)).alias("_row")
         merged = tagged.groupBy(*key).agg(latest).select(
             *key, *[F.col(f"_row.{c}").alias(c) for c in others]
         ).select(*names)

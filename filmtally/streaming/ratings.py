@@ -79,7 +79,9 @@ def start_clean_sink(
     lines: DataFrame, catalogue: Catalogue, clean_dir: str, quarantine_dir: str,
     checkpoint_dir: str, trigger_once: bool = True,
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Starts the clean-rating sink and the quarantine of rejected lines."""
+    """Starts the clean-rating sink and the quarantine of rejected lines. Files
+    may land in any order: the places of all rejected lines, which are few,
+    are remembered, so none is dropped for being late."""
     fields = parsing.rating_fields(lines, keep=("file_name", "line_no", "line", "arrived_at"))
     users = catalogue.users.select("user_id", F.lit(True).alias("_u"))
     movies = catalogue.movies.select("movie_id", F.lit(True).alias("_m"))
@@ -104,8 +106,7 @@ def start_clean_sink(
     )
     rejected = (
         tagged.where(F.col("reason").isNotNull())
-        .withWatermark("arrived_at", "1 day")
-        .dropDuplicatesWithinWatermark(["file_name", "line_no"])
+        .dropDuplicates(["file_name", "line_no"])
         .select("file_name", "line_no", "line", "reason")
     )
     quarantine_q = _run(
@@ -262,8 +263,7 @@ def start_favourite_genres(
     Each rating is spread over its movie's genres plus a mark that counts the
     user's total. A per-user state (at most one count per genre) folds in
     each batch and emits the users whose favourite may have changed, once
-    they reach ``min_ratings``; only those users are upserted, so a batch
-    costs in proportion to its own rows, not to the stored table."""
+    they reach ``min_ratings``; only those users are upserted."""
     genres = ops.genre_lists(catalogue.movie_genres)
     spread = clean.join(genres, "movie_id", "left").select(
         "user_id",
@@ -300,14 +300,13 @@ def start_late_lines_log(
     lines: DataFrame, out_dir: str, checkpoint_dir: str, trigger_once: bool = True
 ) -> StreamingQuery:
     """Appends each readable line that lands more than a day after its event
-    time, once per landed position even when delivered twice."""
+    time, once per landed position even when delivered twice or out of order."""
     fields = parsing.rating_fields(lines, keep=("file_name", "line_no", "arrived_at"))
     late = (
         fields.where("readable")
         .withColumn("lateness_s", lateness_seconds())
         .where(F.col("lateness_s") > LATE_AFTER_SECONDS)
-        .withWatermark("arrived_at", "1 day")
-        .dropDuplicatesWithinWatermark(["file_name", "line_no"])
+        .dropDuplicates(["file_name", "line_no"])
         .select("file_name", "line_no", "user_id", "movie_id", "ts", "lateness_s")
     )
     return _run(

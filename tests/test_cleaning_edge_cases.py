@@ -117,9 +117,9 @@ def test_top_movies_order(clean):
 def test_favourite_genres_with_ties(clean):
     r, m, u, g = clean
     fav = {row.user_id: (row.total_ratings, row.favourite_genre, row.genre_count)
-           for row in answers.favourite_genres(r, g, u, 2).collect()}
+           for row in answers.favourite_genres(r, answers.genre_lists(g), u, 2).collect()}
     assert fav == {1: (3, "Action", 2), 2: (2, "Comedy", 1)}
-    assert set(row.user_id for row in answers.favourite_genres(r, g, u, 3).collect()) == {1}
+    assert set(row.user_id for row in answers.favourite_genres(r, answers.genre_lists(g), u, 3).collect()) == {1}
 
 
 def test_user_cohorts(clean):

@@ -69,7 +69,7 @@ def test_skewed_lines_give_exact_answers(spark):
             best = min(counts, key=lambda k: (-counts[k], k))
             want[user] = (sum(counts.values()), best, counts[best])
     fav = {row.user_id: (row.total_ratings, row.favourite_genre, row.genre_count)
-           for row in answers.favourite_genres(r, g, u, 50).collect()}
+           for row in answers.favourite_genres(r, answers.genre_lists(g), u, 50).collect()}
     assert fav == want
 
     times = defaultdict(set)
