@@ -16,9 +16,8 @@ from filmtally.functions.dates import utc_date, utc_month
 from filmtally.functions.text import trim_space
 from filmtally.functions.numeric import finish_mean_of, mean_parts, rounded_mean, sum_mean_parts
 from filmtally.operators import answers as ops
-from filmtally.plans.loading import write_table
 from filmtally.plans.tables import Tables, tables
-from filmtally.sources.store import new_run_dir
+from filmtally.sources.store import new_run_dir, write_table
 
 ACTIVE_MIN_RATINGS = 50
 
@@ -157,9 +156,24 @@ def user_rating_sessions(spark: SparkSession, data_dir: str, gap: int = 1800) ->
     seconds; equal times never split. The flagged ratings are written once
     under the shared work folder, so the ratings are parsed and cleaned once
     although the numbering reads them twice."""
-    flagged = write_table(
-        session_starts(tables(spark, data_dir).ratings, gap), new_run_dir(spark, "sessions")
-    )
+    return sessions_of(tables(spark, data_dir).ratings, gap)
+
+
+def user_rating_sessions_hot_users(spark: SparkSession, data_dir: str, gap: int = 1800) -> DataFrame:
+    """The sessions of users who hold at least 1% of all ratings, of whom
+    there are at most a hundred."""
+    ratings = tables(spark, data_dir).ratings
+    counts = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = write_table(counts, new_run_dir(spark, "user-counts"))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    hot = counts.where(F.col("n") * 100 >= total).select("user_id")
+    return sessions_of(ratings.join(F.broadcast(hot), "user_id", "left_semi"), gap)
+
+
+def sessions_of(ratings: DataFrame, gap: int) -> DataFrame:
+    """Sessions of each user of ``ratings``."""
+    spark = ratings.sparkSession
+    flagged = write_table(session_starts(ratings, gap), new_run_dir(spark, "sessions"))
     return session_rows(flagged).groupBy("user_id", "session_no").agg(
         F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),

@@ -126,9 +126,13 @@ def scan_wide_cells(spark: SparkSession, data_dir: str, limit: int = 5) -> DataF
 
 def export_answer_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five answers flattened into one long table of text cells."""
-    computed = compute_answers(tables(spark, data_dir))
+    return answer_cells(compute_answers(tables(spark, data_dir)))
+
+
+def answer_cells(answers_by_name: dict[str, DataFrame]) -> DataFrame:
+    """Answers, by table name, as one long table of text cells."""
     out = None
-    for name, df in computed.items():
+    for name, df in answers_by_name.items():
         _, key = schemas.ANSWER_TABLES[name]
         part = cell_ops.to_text_cells(df, name, key[0])
         out = part if out is None else out.unionByName(part)

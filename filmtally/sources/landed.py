@@ -52,8 +52,9 @@ def genre_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "genre_labels")
 
 
-def read_text_lines(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, encoding: str | None = "ISO-8859-1") -> DataFrame:
     """Scans delimited text files one row per line, as ``(file_name, line)``.
+    Without an ``encoding``, lines are bytes, as the movie parser takes them.
 
     Spark's text reader keeps the raw bytes of each line without checking
     them, and ignores an encoding option; the bytes are therefore decoded
@@ -61,7 +62,9 @@ def read_text_lines(spark: SparkSession, path: str, encoding: str = "ISO-8859-1"
     """
     raw = spark.read.format("text").load(path)
     data = F.col("value").cast("binary")
-    if encoding.upper().replace("_", "-") in ("ISO-8859-1", "LATIN-1", "LATIN1"):
+    if encoding is None:
+        line = data
+    elif encoding.upper().replace("_", "-") in ("ISO-8859-1", "LATIN-1", "LATIN1"):
         line = decode_latin1(data)
     else:
         line = F.coalesce(F.decode(data, encoding), F.lit(""))
