@@ -13,8 +13,8 @@ import os
 import struct
 from functools import lru_cache
 
-#: Pieces a worker process remembers before it starts afresh (about 200 MB).
-REMEMBERED_PIECES = 1_000_000
+#: Pieces a worker process remembers before it starts afresh (about 130 MB).
+REMEMBERED_PIECES = 600_000
 #: Longer pieces are rare and large, so they are not remembered.
 LONGEST_REMEMBERED = 64
 #: Only short pieces are remembered with the marks that end them.

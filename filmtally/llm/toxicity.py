@@ -42,6 +42,10 @@ FIT_ROWS = 20_000
 LEARNED_WORDS = 5_000
 #: Evidence (G statistic) a learned word needs, high because very many words are tried.
 LEAST_EVIDENCE = 18.0
+#: Texts whose terms a task adds up before it passes them on.
+COUNTED_TEXTS = 200
+#: Words whose meaning a task remembers before it starts afresh.
+REMEMBERED_WORDS = 250_000
 #: Lengths of word beginnings that are tried beside whole words.
 STEMS = range(4, 9)
 #: A document is toxic from this score on.
@@ -102,8 +106,8 @@ class _Symbols(dict):
     """Symbol and weight of each word, looked up when first met."""
 
     def __init__(self, learned: dict[str, float]):
-        super().__init__({".": (CLAUSE_END, 0.0), "!": (CLAUSE_END, 0.0), "?": (CLAUSE_END, 0.0),
-                          ";": (CLAUSE_END, 0.0), "\n": (CLAUSE_END, 0.0)})
+        self._ends = {mark: (CLAUSE_END, 0.0) for mark in ".!?;\n"}
+        super().__init__(self._ends)
         self._fixed = {w: (kind, BUILT_IN_WEIGHT) for kind, words in WORDS.items() for w in words.split()}
         self._learned = learned
 
@@ -111,8 +115,10 @@ class _Symbols(dict):
         stems = [self._learned.get(f"{word[:n]}*", 0.0) for n in STEMS if n <= len(word)]
         weight = max([self._learned.get(word, 0.0), *stems])
         found = ("insult", weight) if weight else self._fixed.get(word, ("other", 0.0))
-        if len(self) < 1_000_000:
-            self[word] = found
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+            self.update(self._ends)
+        self[word] = found
         return found
 
 
@@ -151,6 +157,23 @@ def _terms(text: str) -> set[str]:
     return words | {f"{w[:n]}*" for w in words for n in STEMS if n <= len(w)}
 
 
+def _term_counts(examples: DataFrame, name: str, tried: frozenset | None = None) -> DataFrame:
+    """How many of some example texts have each term, or each of the terms ``tried``."""
+
+    def count(batches: Iterator) -> Iterator:
+        import pandas as pd
+
+        for batch in batches:
+            for at in range(0, len(batch), COUNTED_TEXTS):
+                seen = Counter()
+                for text in batch["text"][at:at + COUNTED_TEXTS]:
+                    seen.update(_terms(text) if tried is None else _terms(text) & tried)
+                yield pd.DataFrame(seen.items(), columns=["term", name])
+
+    counted = examples.select("text").mapInPandas(count, f"term string, {name} long")
+    return counted.groupBy("term").agg(F.sum(name).alias(name))
+
+
 def _evidence(toxic: Column, clean: Column, n_toxic: int, n_clean: int):
     """G statistic of a word's counts against an even spread over both classes."""
     share = n_toxic / (n_toxic + n_clean)
@@ -162,6 +185,7 @@ def _evidence(toxic: Column, clean: Column, n_toxic: int, n_clean: int):
 def fit(examples: DataFrame) -> ToxicityModel:
     """Fits a model to written ``examples (text, toxic)``, at most ``FIT_ROWS`` rows.
 
+    Words that too few toxic texts have are not counted in the clean ones.
     Rows without a text or label are left out. Without any row of one class,
     only the built-in words and a fixed curve are used."""
     examples = examples.where("text is not null and toxic in (0, 1)")
@@ -170,19 +194,12 @@ def fit(examples: DataFrame) -> ToxicityModel:
     if not n_toxic or not n_clean:
         return ToxicityModel({})
 
-    def count_terms(batches: Iterator) -> Iterator:
-        import pandas as pd
-
-        for batch in batches:
-            seen = {0: Counter(), 1: Counter()}
-            for text, toxic in zip(batch["text"], batch["toxic"]):
-                seen[toxic].update(_terms(text))
-            # A word that no toxic text of this batch has may still be in another's.
-            yield pd.DataFrame([(t, seen[1][t], seen[0][t]) for t in seen[0] | seen[1]],
-                               columns=["term", "toxic", "clean"])
-
-    terms = (examples.select("text", "toxic").mapInPandas(count_terms, "term string, toxic long, clean long")
-             .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+    # Enough evidence takes so many toxic texts, even of a word that no clean text has.
+    least = math.ceil(LEAST_EVIDENCE / (2 * math.log((n_toxic + n_clean) / n_toxic)))
+    toxic = written(examples.sparkSession, _term_counts(examples.where("toxic = 1"), "toxic").where(
+        F.col("toxic") >= least), "toxic-terms")
+    tried = frozenset(r.term for r in toxic.select("term").collect())
+    terms = toxic.join(_term_counts(examples.where("toxic = 0"), "clean", tried), "term", "left").na.fill(0)
     odds = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("clean") + 0.5) / (n_clean + 1))
     strong = (terms.select("term", odds.alias("weight"),
                            _evidence(F.col("toxic"), F.col("clean"), n_toxic, n_clean).alias("evidence"))
