@@ -1,10 +1,15 @@
 """A keyed result store on a shared file system, and its wide-column variant.
 
-Each table is a folder of versions. A write never touches the version being
-read: the merged rows go to a new version folder, and a marker file written
-after Spark commits the job makes that version current. A write that stops
+Each table is a folder of versions, and its rows are split into buckets by a
+hash of their key. A write never touches the version being read: the buckets
+that it changes go to a new version folder, and a marker file written after
+Spark commits the job names, for every bucket, the version that holds it. A
+write therefore costs as much as the buckets it touches. One that stops
 part-way leaves a folder without a marker, which readers ignore, so stored
-rows are never lost. Old versions stay in place (nothing is deleted).
+rows are never lost.
+
+The store deletes nothing. Readers need only the version folders that the
+newest marker names; the others may be removed once no reader uses them.
 
 ``upsert`` gives the semantics of a key-value store with primary keys (an
 append replaces the stored row with the same key): stored rows whose key is
@@ -23,6 +28,8 @@ import posixpath
 import re
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +38,7 @@ from pyspark.sql import types as T
 _VERSION = re.compile(r"^v-(\d{6})$")
 _MARKER = "_COMMITTED"
 _META = "_table.json"
+_BUCKET = "key_bucket"
 
 
 def shared_work_dir(spark: SparkSession) -> str:
@@ -119,6 +127,7 @@ class KeyedStore:
         self.format = format
         self.options = dict(options or {})
         self._files = _Files(spark, self.root) if format == "parquet" else None
+        self._declared: dict[str, tuple[T.StructType, tuple[str, ...]]] = {}  # tables of an external store
 
     # Catalogue ---------------------------------------------------------
     def _table_dir(self, name: str) -> str:
@@ -168,24 +177,44 @@ class KeyedStore:
         return sorted(n for n in self._files.children(self.root) if self.exists(n))
 
     def key(self, name: str) -> tuple[str, ...]:
-        meta = json.loads(self._files.read_text(posixpath.join(self._table_dir(name), _META)))
-        return tuple(meta["key"])
+        return self._declared[name][1] if self._files is None else tuple(self._meta(name)["key"])
 
     def schema(self, name: str) -> T.StructType:
-        meta = json.loads(self._files.read_text(posixpath.join(self._table_dir(name), _META)))
-        return T.StructType.fromJson(meta["schema"])
+        return self._declared[name][0] if self._files is None else T.StructType.fromJson(self._meta(name)["schema"])
+
+    def _stored_buckets(self, name: str) -> dict[str, int]:
+        """The version that holds each bucket of a table."""
+        committed = self._committed(name)
+        if not committed:
+            return {}
+        return json.loads(self._files.read_text(posixpath.join(self._version_dir(name, committed[-1]), _MARKER)))
+
+    def _version_dir(self, name: str, version: int) -> str:
+        return posixpath.join(self._table_dir(name), f"v-{version:06d}")
+
+    def _bucket_paths(self, name: str, buckets: dict[str, int]) -> list[str]:
+        return [posixpath.join(self._version_dir(name, version), "rows", f"{_BUCKET}={bucket}")
+                for bucket, version in buckets.items()]
 
     def create(self, name: str, schema: T.StructType, key: Sequence[str]) -> None:
         """Creates an empty table unless it already exists (idempotent). Only
-        the key and schema are recorded; a table with no committed version
-        reads as empty."""
-        if self._files is None or self.exists(name):
+        the key, the schema and the number of buckets (that of the session's
+        shuffle partitions) are recorded; a table with no committed version
+        reads as empty. An external store has its tables already, and rows
+        are converted to the schema given here before they are sent."""
+        if self._files is None:
+            self._declared[name] = (schema, tuple(key))
+            return
+        if self.exists(name):
             return
         # A table created again after a drop ignores the versions before it.
         floor = self._meta(name).get("dropped_after", -1)
         self._files.write_text(
             posixpath.join(self._table_dir(name), _META),
-            json.dumps({"key": list(key), "schema": json.loads(schema.json()), "dropped_after": floor}),
+            json.dumps({
+                "key": list(key), "schema": json.loads(schema.json()), "dropped_after": floor,
+                "buckets": int(self.spark.conf.get("spark.sql.shuffle.partitions")),
+            }),
         )
 
     # Reads and writes --------------------------------------------------
@@ -196,61 +225,60 @@ class KeyedStore:
                 table=name, **self.options).load()
         if not self.exists(name):
             raise FileNotFoundError(f"no table {name} under {self.root}")
-        committed = self._committed(name)
-        if not committed:
+        return self._read_buckets(name, self._stored_buckets(name))
+
+    def _read_buckets(self, name: str, buckets: dict[str, int]) -> DataFrame:
+        if not buckets:
             return self.spark.createDataFrame([], self.schema(name))
-        path = posixpath.join(self._table_dir(name), f"v-{committed[-1]:06d}")
-        return self.spark.read.schema(self.schema(name)).parquet(path)
+        return self.spark.read.schema(self.schema(name)).parquet(*self._bucket_paths(name, buckets))
 
     def stored_schema(self, name: str) -> T.StructType:
         """Column names and types found in a table's stored files, whatever
         schema it was created with."""
         if self._files is None:
             return self.read(name).schema
-        committed = self._committed(name)
-        if not committed:
-            return self.schema(name)
-        return self.spark.read.parquet(posixpath.join(self._table_dir(name), f"v-{committed[-1]:06d}")).schema
-
-    def _commit(self, name: str, rows: DataFrame) -> None:
-        versions = self._versions(name)
-        nxt = (versions[-1] + 1) if versions else 0
-        path = posixpath.join(self._table_dir(name), f"v-{nxt:06d}")
-        rows.write.mode("errorifexists").parquet(path)
-        self._files.write_text(posixpath.join(path, _MARKER), "")
+        paths = self._bucket_paths(name, self._stored_buckets(name))
+        return self.spark.read.parquet(*paths).schema if paths else self.schema(name)
 
     def upsert(self, name: str, rows: DataFrame) -> None:
         """Writes ``rows`` so that each replaces the stored row with the same
         key; stored rows with other keys stay. Null keys are rejected. When a
         key repeats within ``rows``, the row that sorts last by its other
         columns is kept, so the table stays unique by key."""
-        key = self.key(name) if self._files is not None else [k for k in self.options.get("key", "").split(",") if k]
-        schema = self.schema(name) if self._files is not None else rows.schema
-        no_null_key = F.lit(True)
-        for k in key:
-            no_null_key = no_null_key & F.col(k).isNotNull()
+        key, schema = self.key(name), self.schema(name)
+        no_null_key = reduce(and_, [F.col(k).isNotNull() for k in key])
         checked = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema]).where(
             F.when(no_null_key, F.lit(True)).otherwise(
                 F.raise_error(F.lit(f"null key in rows written to {name}"))
             )
         )
+        names = [f.name for f in schema]
+        others = [c for c in names if c not in key]
         if self._files is None:
-            checked.write.format(self.format).mode("append").options(
+            latest = checked.groupBy(*key).agg(F.max(F.struct(*others)).alias("_row")).select(*key, "_row.*")
+            latest.select(*names).write.format(self.format).mode("append").options(
                 table=name, **self.options).save()
             return
-        # One pass over the new rows: tag both sides, keep the newest row of
-        # each key. Both sides are shuffled once by key; nothing is broadcast.
-        # (A first write merges with an empty table.)
-        names = [f.name for f in schema]
-        others = [c for c in names if c not in key]
-        tagged = self.read(name).select(*names, F.lit(0).alias("_src")).unionByName(
-            checked.select(*names, F.lit(1).alias("_src"))
-        )
-        latest = F.max(F.struct("_src", *others)).alias("_row")
-        merged = tagged.groupBy(*key).agg(latest).select(
-            *key, *[F.col(f"_row.{c}").alias(c) for c in others]
-        ).select(*names)
-        self._commit(name, merged)
+
+        version = max(self._versions(name), default=-1) + 1
+        folder = self._version_dir(name, version)
+        bucket = F.pmod(F.xxhash64(*key), F.lit(self._meta(name)["buckets"])).alias(_BUCKET)
+        tagged = checked.select(*names, F.lit(1).alias("_src"), bucket)
+        stored = self._stored_buckets(name)
+        if stored:
+            # The new rows are written first: they are needed twice, to find
+            # the buckets they touch and to merge them.
+            tagged = write_table(tagged, posixpath.join(folder, "new"))
+            touched = {str(r[0]) for r in tagged.select(_BUCKET).distinct().collect()}  # at most all buckets
+            old = self._read_buckets(name, {b: v for b, v in stored.items() if b in touched})
+            tagged = tagged.unionByName(old.select(*names, F.lit(0).alias("_src"), bucket))
+        # One shuffle, by bucket, serves both the merge and the files.
+        merged = tagged.repartition(_BUCKET).groupBy(_BUCKET, *key).agg(F.max(F.struct("_src", *others)).alias("_row"))
+        merged.select(_BUCKET, *[F.col(c) if c in key else F.col(f"_row.{c}").alias(c) for c in names]).write.partitionBy(
+            _BUCKET).parquet(posixpath.join(folder, "rows"))
+        written = [c.partition("=")[2] for c in self._files.children(posixpath.join(folder, "rows"))
+                   if c.startswith(f"{_BUCKET}=")]
+        self._files.write_text(posixpath.join(folder, _MARKER), json.dumps(stored | dict.fromkeys(written, version)))
 
 
 WIDE_KEY = ("row_key", "family", "qualifier")

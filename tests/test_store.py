@@ -34,6 +34,18 @@ def test_upsert_replaces_by_key_and_keeps_others(spark, store):
     assert rows(store.read("t")) == [(1, "a"), (2, "c"), (3, "d")]
 
 
+def test_a_small_write_rewrites_only_its_bucket(spark, store):
+    schema = spark.createDataFrame([], SCHEMA).schema
+    store.create("t", schema, ("k",))
+    store.upsert("t", spark.createDataFrame([(i, "a") for i in range(200)], SCHEMA))
+    store.upsert("t", spark.createDataFrame([(7, "b")], SCHEMA))
+    parts = [name for name in os.listdir(os.path.join(store.root, "t", "v-000001", "rows")) if "=" in name]
+    assert len(parts) == 1
+    assert rows(store.read("t")) == [(i, "b" if i == 7 else "a") for i in range(200)]
+    store.upsert("t", spark.createDataFrame([], SCHEMA))
+    assert store.read("t").count() == 200 and store.stored_schema("t").names == ["k", "v"]
+
+
 def test_null_keys_are_rejected(spark, store):
     schema = spark.createDataFrame([], SCHEMA).schema
     store.create("t", schema, ("k",))
@@ -106,4 +118,4 @@ def test_repeated_keys_in_one_write_keep_one_row(spark, store):
     store.create("t", schema, ("k",))
     store.upsert("t", spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], SCHEMA))
     got = rows(store.read("t"))
-    assert len(got) == 2 and got[1] == (2, "c") and got[0][0] == 1
+    assert got == [(1, "b"), (2, "c")]
