@@ -1,15 +1,7 @@
 """Connected components of the who-rated-what graph.
 
-Users and movies are the nodes, each clean rating an edge. Labels spread by
-minimum: every movie takes the smallest label of its raters, every user the
-smallest label of the movies they rated (and their own), until no label
-changes. The final label of a node is the smallest user id in its component.
-
-Each round is two aggregations over the distinct (user, movie) edges, with
-partial minimums taken before each shuffle, so a movie rated by a third of
-all users costs no more shuffle than any other. The labels of each round are
-checkpointed to the session's checkpoint folder, which keeps the plan short
-and lets a lost executor resume from the last round.
+Users and movies are the nodes, each clean rating an edge. A component is named
+after its smallest user id.
 """
 
 from __future__ import annotations
@@ -17,50 +9,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmtally.operators.components import connected_components
 from filmtally.plans.tables import tables
-from filmtally.sources.store import ensure_checkpoint_dir
-
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+#: Movies are numbered down from here, so that every user comes before every movie (ids below 2**62).
+LAST_NODE = 2**63 - 1
 
 
-def component_labels(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(user_labels, movie_labels)`` for distinct ``(user_id, movie_id)``
-    edges; each label is the smallest user id of the node's component."""
-    edges = _checkpointed(edges.select("user_id", "movie_id").distinct())
-    users = _checkpointed(
-        edges.select("user_id").distinct().select("user_id", F.col("user_id").alias("label"))
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``(kind, id, component)`` of every user and movie in ``edges (user_id, movie_id)``."""
+    links = edges.select(F.col("user_id").cast("long").alias("a"), (F.lit(LAST_NODE) - F.col("movie_id")).alias("b"))
+    is_user = F.col("node") < 2**62
+    return connected_components(links).select(
+        F.when(is_user, "user").otherwise("movie").alias("kind"),
+        F.when(is_user, F.col("node")).otherwise(F.lit(LAST_NODE) - F.col("node")).alias("id"),
+        "component",
     )
-    while True:
-        movies = (
-            edges.join(users, "user_id")
-            .groupBy("movie_id")
-            .agg(F.min("label").alias("label"))
-        )
-        reached = (
-            edges.join(movies, "movie_id")
-            .groupBy("user_id")
-            .agg(F.min("label").alias("reached"))
-        )
-        updated = users.join(reached, "user_id").select(
-            "user_id",
-            F.least("label", "reached").alias("label"),
-            (F.col("reached") < F.col("label")).alias("changed"),
-        )
-        updated = _checkpointed(updated)
-        changed = updated.where("changed").limit(1).count()
-        users = updated.select("user_id", "label")
-        if not changed:
-            movies = _checkpointed(movies)
-            return users, movies
 
 
 def rater_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(kind, id, component)`` for every user and movie with a clean rating."""
-    ratings = tables(spark, data_dir).ratings
-    users, movies = component_labels(ratings)
-    return users.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), F.col("label").alias("component")).unionByName(
-        movies.select(F.lit("movie").alias("kind"), F.col("movie_id").alias("id"), F.col("label").alias("component"))
-    )
+    return component_labels(tables(spark, data_dir).ratings)
