@@ -5,7 +5,7 @@ Each job takes ``(spark, data_dir)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmtally.functions.dates import timestamp_utc_date
@@ -16,31 +16,47 @@ from filmtally.sources.store import new_run_dir, write_table
 LATE_AFTER_SECONDS = 86_400
 
 
-def rejected_lines(t: Tables) -> DataFrame:
-    """``(file_name, line_no, line, reason)`` for every landed rating line
-    that cannot become a clean rating, for a reason other than being a
-    duplicate; the first reason that applies wins. A line delivered twice
-    appears once: copies agree on every column."""
-    fields = parsing.rating_fields(t.rating_lines, keep=("file_name", "line_no", "line")).dropDuplicates(
-        ["file_name", "line_no"]
-    )
-    users = t.users.select("user_id", F.lit(True).alias("_u"))
-    movies = t.movies.select("movie_id", F.lit(True).alias("_m"))
-    checked = fields.join(users, "user_id", "left").join(movies, "movie_id", "left")
+def reason_at_sight() -> Column:
+    """Why a parsed line cannot become a clean rating, as far as the line
+    itself tells; null when that depends on whether its ids are known."""
     u, m, r = F.col("user_id"), F.col("movie_id"), F.col("rating")
-    reason = (
+    return (
         F.when(~F.col("readable"), "malformed")
         .when(F.isnan(r), "rating_nan")
         .when((u < 1) | (m < 1), "invalid_id")
         .when((r < 1) | (r > 5), "rating_out_of_range")
-        .when(F.col("_u").isNull(), "unknown_user")
-        .when(F.col("_m").isNull(), "unknown_movie")
-    )
-    return checked.select("file_name", "line_no", "line", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
     )
 
 
+def unknown_ids(t: Tables, ratings: DataFrame, column: str) -> DataFrame:
+    """The distinct ids in ``column`` of ``ratings`` that the clean users or
+    movies lack, written."""
+    known = (t.users if column == "user_id" else t.movies).select(column)
+    return write_table(ratings.select(column).distinct().join(known, column, "left_anti"),
+                       new_run_dir(t.spark, f"unknown-{column}"))
+
+
+def rejected_lines(t: Tables, lines: DataFrame | None = None) -> DataFrame:
+    """``(file_name, line_no, line, reason)`` for every landed rating line (or
+    every one of ``lines``) that cannot become a clean rating, for a reason
+    other than being a duplicate; the first reason that applies wins. A line
+    delivered twice appears once: copies agree on every column.
+
+    Most reasons show in the line, and such lines meet no join. The others are
+    compared with the unknown ids only. Those are few, so Spark normally
+    broadcasts them after measuring them, and the text of good lines stays
+    where it was read."""
+    fields = parsing.rating_fields(t.rating_lines if lines is None else lines, keep=("file_name", "line_no", "line"))
+    place = ["file_name", "line_no", "line"]
+    at_sight = fields.select(*place, reason_at_sight().alias("reason")).where("reason is not null")
+    valid = fields.where(reason_at_sight().isNull())
+    users = unknown_ids(t, valid, "user_id").withColumn("_no_user", F.lit(True))
+    movies = unknown_ids(t, valid, "movie_id").withColumn("_no_movie", F.lit(True))
+    orphans = valid.join(users, "user_id", "left").join(movies, "movie_id", "left").where("_no_user or _no_movie")
+    unknown = F.when(F.col("_no_user"), "unknown_user").otherwise("unknown_movie")
+    return at_sight.unionByName(orphans.select(*place, unknown.alias("reason"))).dropDuplicates(["file_name", "line_no"])
+
+
 def rejected_rating_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes and returns the quarantine of rating lines set aside by the
     cleaning, each with its reason, for later repair."""
