@@ -132,3 +132,26 @@ def test_recommendations_are_unrated_and_ten(spark, folder, ratings_pd):
     assert set(recs.user_id) == active
     per_user = recs.groupby("user_id").size()
     assert (per_user == 10).all()
+
+
+def test_a_long_chain_is_one_component(spark):
+    chain = [(i, i) for i in range(1, 301)] + [(i + 1, i) for i in range(1, 300)] + [(900, 900)]
+    got = graph.component_labels(spark.createDataFrame(chain, "user_id long, movie_id long")).collect()
+    assert len(got) == 602
+    assert all(r.component == (900 if r.id == 900 else 1) for r in got)
+
+
+def test_both_predictors_score_every_test_row(spark):
+    train = [(u, m, float(1 + (u + m) % 5), 10 * m) for u in range(1, 9) for m in range(1, 9)]
+    test = [(1, 2, 3.0, 99), (1, 77, 4.0, 99), (55, 2, 2.0, 99)]  # an unseen movie and an unseen user
+    schema = "user_id int, movie_id int, rating double, ts long"
+    rows = models.holdout_predictions(spark.createDataFrame(train, schema), spark.createDataFrame(test, schema)).collect()
+    assert len(rows) == 3 and all(math.isfinite(r.als) and math.isfinite(r.baseline) for r in rows)
+    assert all(r.als == r.baseline for r in rows if r.movie_id == 77 or r.user_id == 55)
+
+
+def test_holdout_report(spark):
+    rows = {r.model: r for r in models.rating_prediction_holdout(spark, data_dir("sf0.001")).collect()}
+    assert set(rows) == {"als", "baseline_biases"}
+    assert rows["als"].test_rows == rows["baseline_biases"].test_rows > 0
+    assert all(0 < r.mae <= r.rmse < 3 for r in rows.values())
