@@ -1,14 +1,9 @@
-"""Connected components of a graph given as links, for links of any number."""
+"""Connected components of links that one task holds."""
 
 from __future__ import annotations
 
 import numpy as np
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from filmtally.llm.files import written
-
 
 def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links of each node to the smallest node of its component, for links
@@ -26,39 +21,3 @@ def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             moved = np.flatnonzero(root != np.arange(len(nodes)))
             return nodes[moved], nodes[root[moved]]
         root = new
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """``(node, component)`` for every node of ``links (a, b)``; the component
-    is its smallest node.
-
-    In turns, each node hands its larger and its smaller neighbours to the
-    smallest node it knows, which shortens paths to a star in a number of
-    rounds that grows with the logarithm of their length. Every round is
-    written, so a lost executor costs one round at most. The smallest
-    neighbours are written before they are joined, so that Spark can split
-    the rows of a node with very many neighbours."""
-    spark = links.sparkSession
-
-    def round_of(edges: DataFrame, larger: bool) -> DataFrame:
-        both = edges if not larger else edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        near = both.join(written(spark, least, "least-neighbours"), "a")
-        if larger:
-            near = near.where("b > a")
-            return near.select(F.col("b").alias("a"), F.col("least").alias("b"))
-        return near.select(F.inline(F.array(
-            F.struct(F.col("a"), F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))))
-
-    def state(edges: DataFrame):
-        return edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-
-    edges = written(spark, links.where("a <> b").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before, now = None, state(edges)
-    while now != before:
-        stars = round_of(edges, larger=True)
-        edges = written(spark, round_of(stars.distinct(), larger=False).where("a <> b").distinct(), "links")
-        before, now = now, state(edges)
-    tops = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    return edges.toDF("node", "component").union(tops)

@@ -18,8 +18,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmtally.llm.components import connected_components, forest
+from filmtally.llm.components import forest
 from filmtally.llm.files import written
+from filmtally.operators.components import connected_components
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
