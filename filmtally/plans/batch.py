@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 import posixpath
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from filmtally.operators.tables import conform
 from filmtally.plans import answers
 from filmtally.plans.loading import row_counts, written_clean_tables
 from filmtally.plans.tables import Tables, tables
-from filmtally.sources.store import KeyedStore, new_run_dir
+from filmtally.sources.store import KeyedStore, new_run_dir, write_table
 
 log = logging.getLogger("filmtally.batch")
 
@@ -106,6 +107,23 @@ def stored_counts(store: KeyedStore, names) -> DataFrame:
     return out.select("table_name", F.col("row_count").cast("bigint"))
 
 
+def merged_report(store: KeyedStore, computed: dict[str, DataFrame]) -> DataFrame:
+    """``(table_name, row_count, kept_rows, matches)`` of a store that held rows
+    before the run: rows read back, those whose key no answer has, and whether
+    all others equal the answer."""
+    parts = []
+    for name, answer in computed.items():
+        stored = write_table(store.read(name), new_run_dir(store.spark, f"read-back-{name}"))
+        keys, on = conform(answer, store.schema(name)).select(*store.key(name)), list(store.key(name))
+        check = compare_tables(name, answer, stored.join(keys, on, "left_semi"), store.stored_schema(name))
+        counts = stored.join(keys.withColumn("_new", F.lit(1)), on, "left").agg(
+            F.count(F.lit(1)).alias("row_count"), F.count_if(F.col("_new").isNull()).alias("kept_rows"))
+        parts.append(counts.withColumn("table_name", F.lit(name)).join(check, "table_name").select(
+            "table_name", "row_count", "kept_rows",
+            ((F.col("missing_rows") == 0) & (F.col("extra_rows") == 0) & F.col("schema_ok")).alias("matches")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 @dataclass
 class BatchResult:
     store: KeyedStore
