@@ -251,7 +251,7 @@ def united(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(starts[new].tolist(), reach[last].tolist()))
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW, whole_characters: bool = False) -> DataFrame:
     """``kept`` (the bytes that stay), ``n_bytes``, ``spans`` (start and end of
     each removed stretch) and ``document`` (all columns but the text) for each
     row of ``docs (doc_id, text, ...)``.
@@ -259,7 +259,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Texts are taken as UTF-8; a null text counts as empty. Texts shorter than a
     window stay whole, and of texts with equal ``doc_id`` none is earlier. An
     empty table gives an empty result. Kept bytes may begin or end inside a
-    character, since windows are counted in bytes."""
+    character, since windows are counted in bytes; with ``whole_characters``,
+    the bytes of characters that were cut apart go too."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("document")
     docs = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int").alias("part"), rest)
@@ -279,6 +280,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             spans = united(start[a:b], end[a:b])
             cuts = [0, *[x for span in spans for x in span], len(text)]
             kept = b"".join(text[x:y] for x, y in zip(cuts[::2], cuts[1::2]))
+            if whole_characters and spans:
+                kept = kept.decode("utf-8", "ignore").encode()
             rows.append((document, kept, len(text), [{"start": x, "end": y} for x, y in spans]))
         return pd.DataFrame(rows, columns=["document", "kept", "n_bytes", "spans"])
 
@@ -291,19 +294,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` with repeated strings cut out of ``text`` and ``n_chars``, if
     there, counted anew. Bytes of characters that were cut apart go too. A
     document that only repeats others stays with an empty text."""
-    kept = remove_repeats(docs, window).select("document.*", F.col("kept").alias("_kept"))
-
-    def whole_characters(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-
-        for batch in batches:
-            texts = [b.decode("utf-8", "ignore") for b in batch.column("text").to_pylist()]
-            at = batch.schema.get_field_index("text")
-            yield batch.set_column(at, "text", pa.array(texts, pa.string()))
-
-    raw = kept.select(*[F.col("_kept").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns])
-    schema = T.StructType([T.StructField("text", T.StringType()) if f.name == "text" else f for f in docs.schema])
-    cleaned = raw.mapInArrow(whole_characters, schema)
+    kept = remove_repeats(docs, window, whole_characters=True).select("document.*", F.col("kept").cast("string").alias("_kept"))
+    cleaned = kept.select(*[F.col("_kept").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns])
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
