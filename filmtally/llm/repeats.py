@@ -34,6 +34,8 @@ from filmtally.llm.suffixes import common_prefixes, suffix_array
 WINDOW = 50
 #: Bytes of strings in one suffix array, which is fastest while it fits a processor's cache.
 ARRAY_BYTES = 250_000
+#: Turns in which a task compares its strings, so that it remembers only a share of them at a time.
+TURNS = 8
 
 
 def _dealt(parts: np.ndarray, columns: dict[str, np.ndarray]) -> Iterator[dict]:
@@ -114,31 +116,36 @@ def _shared_strings(docs: DataFrame, shared: DataFrame, parts: int, window: int)
         if not len(texts) or not len(known):
             return pd.DataFrame(columns=[c.split()[0] for c in STRINGS.split(", ")])
         doc_ids = texts["doc_id"].to_numpy(np.int64)
-        seen: dict[bytes, int] = {}
         found = []
         for data, numbers, begins, ends in stretches(_encoded(texts["text"]), window):
             anchor, piece, first, last = cut(data, ends, window)
             name = anchor >> np.uint64(32) << np.uint64(32) | anchor % np.uint64(parts)
             at = np.minimum(np.searchsorted(known, name), len(known) - 1)
             kept = np.flatnonzero(known[at] == name)
-            whole, first, last = data.tobytes(), first[kept], last[kept] + window
-            strings = [seen.setdefault(whole[a:b], len(seen)) for a, b in zip(first.tolist(), last.tolist())]
-            piece = piece[kept]
+            first, size, piece = first[kept], last[kept] + window - first[kept], piece[kept]
             part_starts = np.concatenate(([0], ends[:-1]))[piece]
-            found.append((np.array(strings, np.int64), anchor[kept], doc_ids[numbers[piece]],
-                          begins[piece] + first - part_starts, last - first))
-        string, anchor, doc, start, size = map(np.concatenate, zip(*found))
-        smallest = np.full(len(seen), np.iinfo(np.int64).max)
-        np.minimum.at(smallest, string, doc)
-        first_doc = doc == smallest[string]
-        different = list(seen)
-        rows = []
-        for row in _dealt((anchor[first_doc] % np.uint64(parts)).astype(np.int64), {
-                "anchors": (anchor[first_doc] >> np.uint64(32)).astype(np.uint32), "docs": doc[first_doc],
-                "starts": start[first_doc].astype(np.int32), "sizes": size[first_doc].astype(np.int32), "text": string[first_doc]}):
-            row["text"] = b"".join([different[i] for i in np.frombuffer(row["text"], np.int64)])
-            rows.append(row | {"home": key[0]})
-        doc, start, size = joined(doc[~first_doc], start[~first_doc], size[~first_doc])
+            found.append((data.tobytes(), first, anchor[kept], doc_ids[numbers[piece]], begins[piece] + first - part_starts, size))
+        rows, gone = [], []
+        for turn in range(TURNS):  # equal strings have equal anchors, so they come in the same turn
+            seen: dict[bytes, int] = {}
+            columns = []
+            for whole, first, *values in found:
+                now = np.flatnonzero(values[0] % np.uint64(parts) % np.uint64(TURNS) == turn)
+                begin, values = first[now], [v[now] for v in values]
+                strings = [seen.setdefault(whole[a:b], len(seen)) for a, b in zip(begin.tolist(), (begin + values[-1]).tolist())]
+                columns.append((np.array(strings, np.int64), *values))
+            string, anchor, doc, start, size = map(np.concatenate, zip(*columns))
+            smallest = np.full(len(seen), np.iinfo(np.int64).max)
+            np.minimum.at(smallest, string, doc)
+            first_doc = doc == smallest[string]
+            different = list(seen)
+            for row in _dealt((anchor[first_doc] % np.uint64(parts)).astype(np.int64), {
+                    "anchors": (anchor[first_doc] >> np.uint64(32)).astype(np.uint32), "docs": doc[first_doc],
+                    "starts": start[first_doc].astype(np.int32), "sizes": size[first_doc].astype(np.int32), "text": string[first_doc]}):
+                row["text"] = b"".join([different[i] for i in np.frombuffer(row["text"], np.int64)])
+                rows.append(row | {"home": key[0]})
+            gone.append((doc[~first_doc], start[~first_doc], size[~first_doc]))
+        doc, start, size = joined(*map(np.concatenate, zip(*gone)))
         if len(doc):
             rows.append({"part": key[0], "home": key[0], "anchors": b"", "docs": doc.tobytes(),
                          "starts": start.astype(np.int32).tobytes(), "sizes": size.astype(np.int32).tobytes(), "text": None})
