@@ -2,7 +2,7 @@
 
 Every paragraph (a line; lines are also cut at sentence ends, so that a text
 without line breaks has several) is hashed to a vector of ``LANES`` bits, and
-a document's fingerprint is the sum of its paragraphs' vectors modulo 256 with
+a document's fingerprint is the sum of its paragraphs' vectors modulo 2^32 with
 their number. The order of paragraphs does not matter, and a paragraph is
 inserted or deleted by adding or subtracting its vector. The difference of two
 fingerprints tells how much the texts differ, without the texts.
@@ -16,13 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LANES = 64
-MODULUS = 256
+#: Likeness needs each lane's distance from half the paragraphs, so this must
+#: stay far above the number of paragraphs in a text.
+MODULUS = 1 << 32
 PARAGRAPH_END = r"\n|(?<=[.!?]) "
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """One row per distinct ``keys`` with ``paragraphs`` (their number) and
-    ``lanes`` (the summed vectors modulo 256).
+    ``lanes`` (the summed vectors modulo 2^32).
 
     Empty paragraphs do not count; a null or empty text has no paragraphs and
     zeros. Rows that repeat the same keys add up like one text."""
@@ -30,7 +32,7 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataF
     hashed = texts.select(*keys, F.explode_outer(parts).alias("_part")).select(
         *keys, F.when(F.col("_part").isNotNull(), F.xxhash64("_part")).alias("_hash"))
     sums = [F.sum(F.shiftright("_hash", i).bitwiseAND(F.lit(1).cast("long"))).alias(f"_{i}") for i in range(LANES)]
-    lanes = F.array(*[(F.coalesce(f"_{i}", F.lit(0)) % MODULUS).cast("int") for i in range(LANES)])
+    lanes = F.array(*[(F.coalesce(f"_{i}", F.lit(0)) % MODULUS).cast("long") for i in range(LANES)])
     summed = hashed.groupBy(*keys).agg(F.count("_hash").alias("paragraphs"), *sums)
     return summed.select(*keys, "paragraphs", lanes.alias("lanes"))
 
@@ -48,7 +50,7 @@ def subtract(a: Column, b: Column) -> Column:
 def as_text(paragraphs: Column, lanes: Column) -> Column:
     """A fingerprint as hexadecimal digits: the paragraph count and each lane."""
     digits = lambda value, width: F.lpad(F.hex(value.cast("long")), width, "0")
-    return F.lower(F.concat(digits(paragraphs, 16), F.array_join(F.transform(lanes, lambda x: digits(x, 2)), "")))
+    return F.lower(F.concat(digits(paragraphs, 16), F.array_join(F.transform(lanes, lambda x: digits(x, 8)), "")))
 
 
 def _squares(paragraphs: Column, lanes: Column) -> Column:
@@ -56,7 +58,7 @@ def _squares(paragraphs: Column, lanes: Column) -> Column:
 
     A lane counts about half of the paragraphs. Twice its distance from half
     is a sum of one random sign per paragraph, whose expected square is the
-    sought sum. The distance is taken modulo 256, around zero."""
+    sought sum. The distance is taken modulo 2^32, around zero."""
     half = F.floor(paragraphs / 2)
     distance = lambda x: F.pmod(x - half + MODULUS // 2, F.lit(MODULUS)) - MODULUS // 2
     odd = F.pmod(paragraphs, F.lit(2))

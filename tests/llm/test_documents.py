@@ -116,6 +116,19 @@ def test_fingerprints_add_up(spark, none):
     assert fingerprints.fingerprints(none, ["doc_id"]).count() == 0
 
 
+def test_likeness_of_repetitive_and_long_texts(spark):
+    refrain = lambda times: "so it goes\n" * times
+    lines = lambda name: "\n".join(f"{name} {i}" for i in range(50_000))
+    rows = spark.createDataFrame(list(enumerate([refrain(1000), refrain(667) + lines("c")[:1800], lines("a"), lines("b")])), "doc_id long, text string")
+    prints = fingerprints.fingerprints(rows, ["doc_id"]).cache()
+    other = prints.select(*[F.col(c).alias(f"b_{c}") for c in prints.columns])
+    pairs = prints.join(other, F.col("b_doc_id") == F.col("doc_id") + 1).where("doc_id in (0, 2)").orderBy("doc_id")
+    same, unlike = [r.near for r in pairs.select(fingerprints.likeness("", "b_").alias("near")).collect()]
+    assert abs(same - 0.92) < 0.05 and unlike < 0.3, (same, unlike)
+    digits = [r.text for r in prints.select(fingerprints.as_text(F.col("paragraphs"), F.col("lanes")).alias("text")).collect()]
+    assert {len(d) for d in digits} == {16 + 8 * fingerprints.LANES}
+
+
 def test_toxicity_grammar_and_learning(spark, docs, none):
     symbols = toxicity._Symbols({})
     weight = lambda text: toxicity.clause_features(text, symbols)[0]
