@@ -7,7 +7,9 @@ document with a smaller ``doc_id``. Strings are judged on the input.
    ``anchors``), and the anchors that several documents have are counted out.
 2. Only strings with such an anchor are dealt out by it. A task sends each
    different string once, for its smallest document there; in that task's
-   other documents the whole string is known to go.
+   other documents the whole string is known to go. Strings of a crowded
+   anchor, one that very many strings have, are sent as single windows and
+   dealt out by these, so that no task gets them all.
 3. Each shard sorts the suffixes of its different strings by induced sorting.
    Suffixes that share ``window`` bytes stand together in the suffix array,
    and all but those of the smallest document are covered.
@@ -20,6 +22,7 @@ tasks, so a document's many strings cost few rows.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +39,8 @@ WINDOW = 50
 ARRAY_BYTES = 250_000
 #: Turns in which a task compares its strings, so that it remembers only a share of them at a time.
 TURNS = 8
+#: Strings up to which an anchor is not crowded; they about fill one suffix array.
+CROWD = 4000
 
 
 def _dealt(parts: np.ndarray, columns: dict[str, np.ndarray]) -> Iterator[dict]:
@@ -79,7 +84,9 @@ def _anchor_lists(docs: DataFrame, parts: int, window: int) -> DataFrame:
 
 
 def _shared_anchors(lists: DataFrame) -> DataFrame:
-    """The anchors that at least two documents have, dealt out to the parts of those documents."""
+    """The anchors that at least two documents have, dealt out to the parts of
+    those documents, and in ``crowded`` whether each has over ``CROWD`` strings."""
+    crowd = CROWD
 
     def run(key, frame):
         import pandas as pd
@@ -91,13 +98,31 @@ def _shared_anchors(lists: DataFrame) -> DataFrame:
         several = np.zeros(0, bool)
         if len(starts):
             several = np.minimum.reduceat(docs, starts) < np.maximum.reduceat(docs, starts)
-        shared = np.repeat(several, np.diff(np.append(starts, len(anchors))))
+        strings = np.diff(np.append(starts, len(anchors)))
+        shared = np.repeat(several, strings)
         pairs = np.unique(homes[shared].astype(np.uint64) << np.uint64(32) | anchors[shared])
-        rows = pd.DataFrame(_dealt((pairs >> np.uint64(32)).astype(np.int64), {"anchors": pairs.astype(np.uint32)}),
-                            columns=["part", "anchors"])
+        crowded = np.isin(pairs.astype(np.uint32), anchors[starts[strings > crowd]])
+        rows = pd.DataFrame(_dealt((pairs >> np.uint64(32)).astype(np.int64), {
+            "anchors": pairs.astype(np.uint32), "crowded": crowded}), columns=["part", "anchors", "crowded"])
         return rows.assign(bin=key[0])
 
-    return lists.groupBy("part").applyInPandas(run, "part int, anchors binary, bin int")
+    return lists.groupBy("part").applyInPandas(run, "part int, anchors binary, crowded binary, bin int")
+
+
+def _windows(texts: list[bytes], docs: np.ndarray, starts: np.ndarray, window: int) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+    """The different windows of strings, and the number, document and start of each window in them."""
+    seen: dict[bytes, int] = {}
+    numbers = [seen.setdefault(t[i:i + window], len(seen)) for t in texts for i in range(len(t) - window + 1)]
+    counts = np.array([len(t) - window + 1 for t in texts])
+    offsets = np.arange(len(numbers)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return list(seen), np.array(numbers, np.int64), np.repeat(docs, counts), np.repeat(starts, counts) + offsets
+
+
+def _in_smallest(strings: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether each place of a string is in the smallest document that has it."""
+    smallest = np.full(int(strings.max(initial=-1)) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(smallest, strings, docs)
+    return docs == smallest[strings]
 
 
 STRINGS = "part int, home int, anchors binary, docs binary, starts binary, sizes binary, text binary"
@@ -110,9 +135,10 @@ def _shared_strings(docs: DataFrame, shared: DataFrame, parts: int, window: int)
     def run(key, texts, wanted):
         import pandas as pd
 
-        known = np.unique(np.concatenate([np.zeros(0, np.uint64), *[
+        known, order = np.unique(np.concatenate([np.zeros(0, np.uint64), *[
             np.frombuffer(a, "<u4").astype(np.uint64) << np.uint64(32) | np.uint64(b)
-            for a, b in zip(wanted["anchors"], wanted["bin"])]]))
+            for a, b in zip(wanted["anchors"], wanted["bin"])]]), return_index=True)
+        crowded = _column(wanted, "crowded", "?")[order]
         if not len(texts) or not len(known):
             return pd.DataFrame(columns=[c.split()[0] for c in STRINGS.split(", ")])
         doc_ids = texts["doc_id"].to_numpy(np.int64)
@@ -124,7 +150,8 @@ def _shared_strings(docs: DataFrame, shared: DataFrame, parts: int, window: int)
             kept = np.flatnonzero(known[at] == name)
             first, size, piece = first[kept], last[kept] + window - first[kept], piece[kept]
             part_starts = np.concatenate(([0], ends[:-1]))[piece]
-            found.append((data.tobytes(), first, anchor[kept], doc_ids[numbers[piece]], begins[piece] + first - part_starts, size))
+            found.append((data.tobytes(), first, anchor[kept], crowded[at[kept]], doc_ids[numbers[piece]],
+                          begins[piece] + first - part_starts, size))
         rows, gone = [], []
         for turn in range(TURNS):  # equal strings have equal anchors, so they come in the same turn
             seen: dict[bytes, int] = {}
@@ -134,17 +161,26 @@ def _shared_strings(docs: DataFrame, shared: DataFrame, parts: int, window: int)
                 begin, values = first[now], [v[now] for v in values]
                 strings = [seen.setdefault(whole[a:b], len(seen)) for a, b in zip(begin.tolist(), (begin + values[-1]).tolist())]
                 columns.append((np.array(strings, np.int64), *values))
-            string, anchor, doc, start, size = map(np.concatenate, zip(*columns))
-            smallest = np.full(len(seen), np.iinfo(np.int64).max)
-            np.minimum.at(smallest, string, doc)
-            first_doc = doc == smallest[string]
+            string, anchor, many, doc, start, size = map(np.concatenate, zip(*columns))
+            first_doc = _in_smallest(string, doc)
+            gone.append((doc[~first_doc], start[~first_doc], size[~first_doc]))
             different = list(seen)
-            for row in _dealt((anchor[first_doc] % np.uint64(parts)).astype(np.int64), {
-                    "anchors": (anchor[first_doc] >> np.uint64(32)).astype(np.uint32), "docs": doc[first_doc],
-                    "starts": start[first_doc].astype(np.int32), "sizes": size[first_doc].astype(np.int32), "text": string[first_doc]}):
+            one, many = first_doc & ~many, first_doc & many
+            sent = [((anchor[one] % np.uint64(parts)).astype(np.int64), (anchor[one] >> np.uint64(32)).astype(np.uint32),
+                     doc[one], start[one], size[one], string[one])]
+            if many.any():
+                windows, string, doc, start = _windows([different[i] for i in string[many].tolist()], doc[many], start[many], window)
+                first_doc, size = _in_smallest(string, doc), np.full(len(doc), window)
+                gone.append((doc[~first_doc], start[~first_doc], size[~first_doc]))
+                name = np.array([zlib.crc32(w) for w in windows], np.uint32)[string[first_doc]]
+                sent.append((name.astype(np.int64) % parts, name, doc[first_doc], start[first_doc], size[first_doc],
+                             string[first_doc] + len(different)))
+                different += windows
+            part, name, doc, start, size, string = map(np.concatenate, zip(*sent))
+            for row in _dealt(part, {"anchors": name, "docs": doc, "starts": start.astype(np.int32),
+                                     "sizes": size.astype(np.int32), "text": string}):
                 row["text"] = b"".join([different[i] for i in np.frombuffer(row["text"], np.int64)])
                 rows.append(row | {"home": key[0]})
-            gone.append((doc[~first_doc], start[~first_doc], size[~first_doc]))
         doc, start, size = joined(*map(np.concatenate, zip(*gone)))
         if len(doc):
             rows.append({"part": key[0], "home": key[0], "anchors": b"", "docs": doc.tobytes(),

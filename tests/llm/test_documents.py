@@ -41,6 +41,22 @@ def test_repeats_are_removed_byte_for_byte(docs, by_id, none):
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_strings_around_a_common_passage_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWD", 100)
+    pick = np.random.default_rng(4)
+    some = lambda: bytes(pick.integers(97, 123, 60, np.uint8)).decode()
+    passage = some()[:56]
+    by_id = {i: some() + passage + some() for i in range(1500)}
+    by_id |= {i + 1500: "x" * i + by_id[i][30:150] for i in range(20)}
+    docs = spark.createDataFrame(list(by_id.items()), "doc_id long, text string").repartition(4)
+    assert {r.document.doc_id: bytes(r.kept) for r in repeats.remove_repeats(docs).collect()} == removed(by_id)
+    parts = 8
+    dealt = docs.withColumn("part", (F.col("doc_id") % parts).cast("int"))
+    strings = repeats._shared_strings(dealt, repeats._shared_anchors(repeats._anchor_lists(dealt, parts, 50)), parts, 50)
+    sizes = [r.size for r in strings.where("text is not null").groupBy("part").agg(F.sum(F.length("text")).alias("size")).collect()]
+    assert len(sizes) == parts and max(sizes) < 2 * sum(sizes) / parts, sizes
+
+
 def test_near_duplicate_groups_equal_all_pairs(docs, by_id, none):
     prints = {i: simhash.fingerprint(t) for i, t in by_id.items()}
     group = {i: i for i in prints}
