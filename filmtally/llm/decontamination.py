@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: An item has one edit of budget for so many characters, which is also the least length of its pieces.
+#: Shorter items are only found as whole words without edits.
 CHARS_PER_EDIT = 20
 #: Test items that one automaton holds; more are looked for block by block.
 BLOCK_ITEMS = 20_000
@@ -61,6 +62,11 @@ def closest(item: str, text: str) -> tuple[int, int]:
     return best
 
 
+def _whole_words(text: str, start: int, end: int) -> bool:
+    """Whether a part of a text neither begins nor ends inside a word."""
+    return not any(text[i - 1:i].isalnum() and text[i:i + 1].isalnum() for i in (start, end))
+
+
 def _automaton(items: list[tuple[int, str]]):
     import ahocorasick
 
@@ -85,6 +91,10 @@ def matches(text: str, items: list[tuple[int, str]], automaton) -> list[tuple[in
     found = []
     for number, begins in starts.items():
         item_id, item = items[number]
+        if len(item) < CHARS_PER_EDIT:
+            ends = [begin + len(item) for begin in begins if _whole_words(text, begin, begin + len(item))]
+            found += [(item_id, 0, min(ends))] if ends else []
+            continue
         budget, best = edit_budget(item), None
         for begin in sorted(begins):
             low = max(0, begin - budget)
@@ -96,22 +106,23 @@ def matches(text: str, items: list[tuple[int, str]], automaton) -> list[tuple[in
     return found
 
 
-def leaked_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+def leaked_items(docs: DataFrame, items: DataFrame, shortest: int = 1) -> DataFrame:
     """``doc_id, item_id, distance, end`` for each test item of ``items
     (item_id, text)`` found in a text of ``docs (doc_id, text)``.
 
     ``distance`` is the least number of edits and ``end`` where that copy ends
     in the normalized text. Items shorter than ``CHARS_PER_EDIT`` characters
-    could be anyone's words and are not looked for; null texts hold no item.
+    count only as whole words without edits, and those of fewer than
+    ``shortest`` characters are not looked for; null texts hold no item.
     The items are the query set: each block of them is sent to all tasks,
     which read every document in full."""
-    rows = items.select("item_id", "text").where(F.length(F.trim("text")) >= CHARS_PER_EDIT)
+    rows = items.select("item_id", "text").where(F.length(F.trim("text")) >= shortest)
     blocks = max(1, -(-rows.count() // BLOCK_ITEMS))
     found = []
     for block in range(blocks):
         chosen = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         texts = [(r.item_id, normalize(r.text)) for r in chosen]
-        found.append(_search(docs, [(i, t) for i, t in texts if len(t) >= CHARS_PER_EDIT]))
+        found.append(_search(docs, [(i, t) for i, t in texts if len(t) >= max(1, shortest)]))
     return reduce(DataFrame.union, found)
 
 
@@ -128,9 +139,10 @@ def _search(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, item_id long, distance int, end long")
 
 
-def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a test item."""
-    return docs.join(leaked_items(docs, items).select("doc_id").distinct(), "doc_id", "left_anti")
+def without_leaks(docs: DataFrame, items: DataFrame, shortest: int = CHARS_PER_EDIT) -> DataFrame:
+    """``docs`` without those that hold a test item of at least ``shortest``
+    characters. Shorter ones could be anyone's words."""
+    return docs.join(leaked_items(docs, items, shortest).select("doc_id").distinct(), "doc_id", "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,6 +97,15 @@ def test_leaked_items_with_edits(spark, docs, by_id, none):
     assert decontamination.leaked_items(none, items).count() == 0
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    rows = spark.createDataFrame([(1, "So: what is  Ohm's law? Ask."), (2, "somewhat is ohm's law?"), (3, "what was ohm's law?")],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(7, "What is Ohm's law?"), (8, " ")], "item_id long, text string")
+    assert [tuple(r) for r in decontamination.leaked_items(rows, items).collect()] == [(1, 7, 0, 22)]
+    assert decontamination.without_leaks(rows, items).count() == 3
+    assert decontamination.without_leaks(rows, items, shortest=1).count() == 2
+
+
 def test_jump_shards(docs, by_id, none):
     def jump(key, shards):
         bucket, at = -1, 0
