@@ -336,10 +336,13 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, whole_characters: bool
 def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` with repeated strings cut out of ``text`` and ``n_chars``, if
     there, counted anew. Bytes of characters that were cut apart go too. A
-    document that only repeats others stays with an empty text."""
-    kept = remove_repeats(docs, window, whole_characters=True).select("document.*", F.col("kept").cast("string").alias("_kept"))
+    document that only repeats others stays with an empty text. One without a
+    ``doc_id`` is neither earlier nor later than others and stays as it is."""
+    kept = remove_repeats(docs.where("doc_id is not null"), window, whole_characters=True).select("document.*", F.col("kept").cast("string").alias("_kept"))
     cleaned = kept.select(*[F.col("_kept").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns])
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.length("text").cast("long"))
+    return cleaned.union(docs.where("doc_id is null"))
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -162,9 +162,12 @@ def near_duplicates(docs: DataFrame, words_each: int = SHINGLE_WORDS, distance:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with the document of the smallest ``doc_id`` of each group only."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """``docs`` with the document of the smallest ``doc_id`` of each group only.
+
+    Documents without a ``doc_id`` are in no group and all stay."""
+    named = docs.where("doc_id is not null")
+    first = near_duplicates(named).where("doc_id = component_id").select("doc_id")
+    return named.join(first, "doc_id", "left_semi").select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

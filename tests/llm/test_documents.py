@@ -106,6 +106,16 @@ def test_short_items_are_found_as_whole_words(spark):
     assert decontamination.without_leaks(rows, items, shortest=1).count() == 2
 
 
+def test_documents_without_id_stay(spark):
+    text = "one text of its own that is long enough to be cut where an earlier document holds it too"
+    rows = [(None, text), (None, text), (2**60 + 1, text), (2**60 + 2, text + " and more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    kept = simhash.without_near_duplicates(docs.where(F.col("text") == text))
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 0, 2**60 + 1]
+    cut = {(r.doc_id, r.text) for r in repeats.without_repeats(docs).collect()}
+    assert cut == {(None, text), (2**60 + 1, text), (2**60 + 2, " and more")}
+
+
 def test_jump_shards(docs, by_id, none):
     def jump(key, shards):
         bucket, at = -1, 0
