@@ -106,14 +106,9 @@ def grams(word: str, frequent: dict[str, int], longest: int) -> tuple[list[tuple
     return found, max(accumulate(touched))
 
 
-def _bits(parts) -> int:
-    """A bit for each part's hash."""
-    return reduce(or_, [1 << zlib.crc32(part.encode()) % 63 for part in parts])
-
-
 def gram_lists(words: DataFrame, frequent: dict[str, int]) -> DataFrame:
     """The lists that each word of ``words (word, n)`` is in, with a bit for
-    each of its ``letters`` and ``grams`` and the ``bound`` of changed grams.
+    each of its ``grams`` and the ``bound`` of changed ones.
 
     The dictionary tells how long a list can be. Words of a long one are dealt
     into blocks, and each two blocks meet in a list of their own."""
@@ -134,15 +129,14 @@ def gram_lists(words: DataFrame, frequent: dict[str, int]) -> DataFrame:
         for batch in batches:
             rows = []
             for word, n in zip(batch["word"], batch["n"]):
-                letters = _bits(word)
                 for shorter in range(max(LEAST_LENGTH, len(word) - 1), len(word) + 1):
                     found, bound = grams(word, known, min(LONGEST_GRAM, shorter - SHORTEST_GRAM))
-                    bits = _bits([f"{gram}{number}" for gram, number in found])
+                    bits = reduce(or_, [1 << zlib.crc32(f"{gram}{number}".encode()) % 63 for gram, number in found])
                     rarest = sorted(found, key=lambda g: (known.get(g[0], 0), g))[:bound + 1]
-                    rows += [(name, len(word) > shorter, word, n, letters, bits, bound) for name in lists(word, shorter, rarest)]
-            yield pd.DataFrame(rows, columns=["list", "longer", "word", "n", "letters", "grams", "bound"])
+                    rows += [(name, len(word) > shorter, word, n, bits, bound) for name in lists(word, shorter, rarest)]
+            yield pd.DataFrame(rows, columns=["list", "longer", "word", "n", "grams", "bound"])
 
-    return words.mapInPandas(run, "list string, longer boolean, word string, n long, letters long, grams long, bound int")
+    return words.mapInPandas(run, "list string, longer boolean, word string, n long, grams long, bound int")
 
 
 def one_edit_apart(a: str, b: str) -> bool:
@@ -153,19 +147,32 @@ def one_edit_apart(a: str, b: str) -> bool:
     return a != b and len(b) - len(a) < 2 and a[at + (len(a) == len(b)):] == b[at + 1:]
 
 
+def _eight(words: list[str]) -> np.ndarray:
+    """The low bytes of the first eight characters of each word, in one number."""
+    return np.array(words, "<U8").view("<u4").reshape(-1, 8).astype(np.uint8).view("<u8")[:, 0]
+
+
+def _same(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """How many bytes agree before the first different one."""
+    other = x ^ y
+    return np.bitwise_count((other & (~other + np.uint64(1))) - np.uint64(1)) >> 3
+
+
 def _near_in_lists(frame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Rows of near words in whole lists, sorted by list and length."""
-    words, letters, grams, bound = (frame[c].to_numpy() for c in ("word", "letters", "grams", "bound"))
-    ends = frame.groupby("list", sort=False)["list"].transform("size").to_numpy()
+    words, grams, bound = (frame[c].to_numpy() for c in ("word", "grams", "bound"))
+    heads, tails = _eight([w[:8] for w in words]), _eight([w[:-9:-1] for w in words])
+    least = np.array([min(len(w) - 1, 8) for w in words])  # characters before and after an edit
     starts = np.flatnonzero(frame["list"].ne(frame["list"].shift()).to_numpy())
-    ends = np.repeat(starts, ends[starts]) + ends
-    one = np.ones(len(frame), np.int64)  # an edit adds one letter at most and takes one away
+    sizes = np.diff(np.append(starts, len(words)))
+    ends = np.repeat(starts + sizes, sizes)
     first, step = np.flatnonzero(~frame["longer"].to_numpy()), 1  # two longer words meet in lists of their own length
     while len(first := first[first + step < ends[first]]):  # pairs of rows this many places apart
         a, b = first, first + step
-        for own, most in ((letters, one), (grams, bound)):
-            fits = (np.bitwise_count(own[a] & ~own[b]) <= most[a]) & (np.bitwise_count(own[b] & ~own[a]) <= most[b])
-            a, b = a[fits], b[fits]
+        fits = (np.bitwise_count(grams[a] & ~grams[b]) <= bound[a]) & (np.bitwise_count(grams[b] & ~grams[a]) <= bound[b])
+        a, b = a[fits], b[fits]
+        fits = _same(heads[a], heads[b]) + _same(tails[a], tails[b]) >= np.maximum(least[a], least[b])
+        a, b = a[fits], b[fits]
         near = np.array([one_edit_apart(x, y) for x, y in zip(words[a], words[b])], bool)
         yield a[near], b[near]
         step += 1
@@ -178,11 +185,9 @@ def near_words(lists: DataFrame) -> DataFrame:
         import pandas as pd
 
         def pairs(frame):
-            found = list(_near_in_lists(frame)) or [(np.zeros(0, int),) * 2]
-            a, b = map(np.concatenate, zip(*found))
-            a, b = np.concatenate((a, b)), np.concatenate((b, a))
+            a, b = map(np.concatenate, zip((np.zeros(0, int),) * 2, *_near_in_lists(frame)))
             words, n = frame["word"].to_numpy(), frame["n"].to_numpy()
-            return pd.DataFrame({"word": words[a], "near": words[b], "near_n": n[b]}).drop_duplicates()
+            return pd.DataFrame({"a": words[a], "b": words[b], "a_n": n[a], "b_n": n[b]})
 
         waiting = None
         for batch in batches:
@@ -195,8 +200,10 @@ def near_words(lists: DataFrame) -> DataFrame:
             yield pairs(waiting)
 
     tasks = int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sorted_lists = lists.repartition(tasks, "list").sortWithinPartitions("list", "longer")
-    return sorted_lists.mapInPandas(run, "word string, near string, near_n long").distinct()
+    sorted_lists = lists.repartition(tasks, "list").sortWithinPartitions("list", "longer", "word")
+    found = sorted_lists.mapInPandas(run, "a string, b string, a_n long, b_n long").distinct()
+    return found.select(F.inline(F.expr("""array(
+        struct(a AS word, b AS near, b_n AS near_n), struct(b AS word, a AS near, a_n AS near_n))""")))
 
 
 def follow(forms: DataFrame) -> DataFrame:
