@@ -113,3 +113,9 @@ ANSWER_TABLES = {
     "users_under_20": (USER_PROFILES, ("user_id",)),
     "scientists_30_40": (USER_PROFILES, ("user_id",)),
 }
+
+# Clean tables as the store keeps them beside the answers, so that both can be corrected.
+CLEAN_TABLES = {
+    "load_clean_users": (USERS, ("user_id",)),
+    "load_clean_ratings": (RATINGS, ("user_id", "movie_id", "rating", "ts")),
+}

@@ -8,8 +8,10 @@ write therefore costs as much as the buckets it touches. One that stops
 part-way leaves a folder without a marker, which readers ignore, so stored
 rows are never lost.
 
-The store deletes nothing. Readers need only the version folders that the
-newest marker names; the others may be removed once no reader uses them.
+Replaced and deleted rows stay in the files of older versions until ``purge``
+removes those that this store object wrote itself. Readers need only what the
+newest marker names; the rest of what others wrote may be removed as well once
+no reader uses it.
 
 ``upsert`` gives the semantics of a key-value store with primary keys (an
 append replaces the stored row with the same key): stored rows whose key is
@@ -94,6 +96,9 @@ class _Files:
             return []
         return [s.getPath().getName() for s in self.fs.listStatus(self.path(p))]
 
+    def remove(self, p: str) -> None:
+        self.fs.delete(self.path(p), True)
+
     def write_text(self, p: str, text: str) -> None:
         out = self.fs.create(self.path(p), True)
         try:
@@ -128,6 +133,7 @@ class KeyedStore:
         self.options = dict(options or {})
         self._files = _Files(spark, self.root) if format == "parquet" else None
         self._declared: dict[str, tuple[T.StructType, tuple[str, ...]]] = {}  # tables of an external store
+        self._made: dict[str, list[int]] = {}  # versions that this object wrote
 
     # Catalogue ---------------------------------------------------------
     def _table_dir(self, name: str) -> str:
@@ -160,8 +166,8 @@ class KeyedStore:
 
     def drop(self, name: str) -> None:
         """Drops a table if present. The drop is recorded in the table's
-        metadata; its files stay where they are (the store never deletes),
-        and creating the table again starts from an empty table."""
+        metadata; its files stay until they are purged, and creating the
+        table again starts from an empty table."""
         if self._files is None or not self.exists(name):
             return
         meta = posixpath.join(self._table_dir(name), _META)
@@ -260,25 +266,76 @@ class KeyedStore:
                 table=name, **self.options).save()
             return
 
-        version = max(self._versions(name), default=-1) + 1
-        folder = self._version_dir(name, version)
-        bucket = F.pmod(F.xxhash64(*key), F.lit(self._meta(name)["buckets"])).alias(_BUCKET)
+        version = self._next_version(name)
+        bucket = self._bucket(name).alias(_BUCKET)
         tagged = checked.select(*names, F.lit(1).alias("_src"), bucket)
         stored = self._stored_buckets(name)
+        touched = set(stored)
         if stored:
             # The new rows are written first: they are needed twice, to find
             # the buckets they touch and to merge them.
-            tagged = write_table(tagged, posixpath.join(folder, "new"))
+            tagged = write_table(tagged, posixpath.join(self._version_dir(name, version), "new"))
             touched = {str(r[0]) for r in tagged.select(_BUCKET).distinct().collect()}  # at most all buckets
             old = self._read_buckets(name, {b: v for b, v in stored.items() if b in touched})
             tagged = tagged.unionByName(old.select(*names, F.lit(0).alias("_src"), bucket))
         # One shuffle, by bucket, serves both the merge and the files.
         merged = tagged.repartition(_BUCKET).groupBy(_BUCKET, *key).agg(F.max(F.struct("_src", *others)).alias("_row"))
-        merged.select(_BUCKET, *[F.col(c) if c in key else F.col(f"_row.{c}").alias(c) for c in names]).write.partitionBy(
-            _BUCKET).parquet(posixpath.join(folder, "rows"))
+        self._commit(name, version, stored, touched, merged.select(
+            _BUCKET, *[F.col(c) if c in key else F.col(f"_row.{c}").alias(c) for c in names]))
+
+    def delete(self, name: str, rows: DataFrame) -> None:
+        """Deletes the stored rows that agree with one of ``rows`` in all its
+        columns, which may be any of the table's. Only buckets with such rows
+        are written again; without any, the table stays as it is."""
+        stored, on = self._stored_buckets(name), rows.columns
+        found = self._read_buckets(name, stored).join(rows, on, "left_semi").select(self._bucket(name).alias("b"))
+        touched = {str(r.b) for r in found.distinct().collect()}  # at most all buckets
+        if touched:
+            old = self._read_buckets(name, {b: v for b, v in stored.items() if b in touched})
+            kept = old.join(rows, on, "left_anti").select(self._bucket(name).alias(_BUCKET), *self.schema(name).names)
+            self._commit(name, self._next_version(name), stored, touched, kept.repartition(_BUCKET))
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Makes a table hold exactly ``rows``: those with other keys go."""
+        key = list(self.key(name))
+        self.delete(name, self.read(name).select(*key).join(rows.select(*key), key, "left_anti"))
+        self.upsert(name, rows)
+
+    def _bucket(self, name: str):
+        return F.pmod(F.xxhash64(*self.key(name)), F.lit(self._meta(name)["buckets"]))
+
+    def _next_version(self, name: str) -> int:
+        version = max(self._versions(name), default=-1) + 1
+        self._made.setdefault(name, []).append(version)
+        return version
+
+    def _commit(self, name: str, version: int, stored: dict[str, int], touched: set[str], rows: DataFrame) -> None:
+        """Writes the touched buckets as a new version, then the marker that makes it count."""
+        folder = self._version_dir(name, version)
+        rows.write.partitionBy(_BUCKET).parquet(posixpath.join(folder, "rows"))
         written = [c.partition("=")[2] for c in self._files.children(posixpath.join(folder, "rows"))
                    if c.startswith(f"{_BUCKET}=")]
-        self._files.write_text(posixpath.join(folder, _MARKER), json.dumps(stored | dict.fromkeys(written, version)))
+        left = {b: v for b, v in stored.items() if b not in touched}
+        self._files.write_text(posixpath.join(folder, _MARKER), json.dumps(left | dict.fromkeys(written, version)))
+
+    def purge(self, name: str) -> list[str]:
+        """Removes the files of replaced and deleted rows that this object
+        wrote, and returns the version folders that others wrote and that may
+        still hold such rows, for their owner to remove. To be called when
+        nobody reads an older version."""
+        current = self._stored_buckets(name)
+        others = []
+        for version in self._versions(name):
+            folder, used = self._version_dir(name, version), {b for b, v in current.items() if v == version}
+            held = [c for c in self._files.children(posixpath.join(folder, "rows")) if c.startswith(f"{_BUCKET}=")]
+            stale = [posixpath.join(folder, "rows", c) for c in held if c.partition("=")[2] not in used]
+            stale += [posixpath.join(folder, c) for c in self._files.children(folder) if c == "new"]
+            if version in self._made.get(name, []):
+                for path in stale:
+                    self._files.remove(path)
+            elif stale:
+                others.append(folder)
+        return others
 
 
 WIDE_KEY = ("row_key", "family", "qualifier")
