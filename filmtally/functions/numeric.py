@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -19,6 +19,11 @@ def mean_parts(c: Column | str, places: int = 4, prefix: str = "_m") -> list[Col
     return [p.alias(f"{prefix}_{n}") for p, n in zip(_parts(c, places), names)]
 
 
+def mean_parts_over(c: Column | str, window: WindowSpec, places: int = 4, prefix: str = "_m") -> list[Column]:
+    """:func:`mean_parts` of the rows in a window."""
+    return [p.over(window).alias(f"{prefix}_{n}") for p, n in zip(_parts(c, places), ("units", "n", "inexact", "sum"))]
+
+
 def _parts(c: Column | str, places: int) -> list[Column]:
     c = _col(c)
     unit = float(10**places)

@@ -470,6 +470,33 @@ positioned AS (
 SELECT word, movie_id, list(pos::INT ORDER BY pos) AS positions
 FROM positioned GROUP BY word, movie_id"""
 
+NEAR_MATCHING_TITLES = CLEAN_TABLES + """,
+films AS (
+  SELECT min(movie_id) AS movie_id, arg_min(title, movie_id) AS title, trim(lower(title), ' ') AS folded
+  FROM clean_movies GROUP BY 3 HAVING folded <> ''),
+pieces AS (
+  SELECT movie_id, title,
+         list_distinct(list_transform(range(1, greatest(length(folded) - 2, 1) + 1), lambda i: substr(folded, i, 3))) AS p
+  FROM films)
+SELECT movie_a, movie_b, title_a, title_b, common / (sizes - common) AS likeness FROM (
+  SELECT a.movie_id AS movie_a, b.movie_id AS movie_b, a.title AS title_a, b.title AS title_b,
+         len(a.p) + len(b.p) AS sizes, len(list_intersect(a.p, b.p)) AS common
+  FROM pieces a JOIN pieces b ON a.movie_id < b.movie_id)
+WHERE common / (sizes - common) >= 0.8"""
+
+
+def _before(by: str) -> str:
+    units = f"sum(round(rating * 10000)::BIGINT) OVER by_{by}"
+    return f"""count(*) OVER by_{by} AS {by}_prior_count,
+       {_mean_of(units, f'count(*) OVER by_{by}')} AS {by}_prior_avg"""
+
+
+RATINGS_WITH_PRIOR_MEANS = CLEAN_TABLES + f"""
+SELECT user_id, movie_id, rating, ts, {_before('movie')}, {_before('user')}
+FROM clean_ratings
+WINDOW by_movie AS (PARTITION BY movie_id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       by_user AS (PARTITION BY user_id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
 # Statement per job name.
 BY_QUERY = {
     "average_movie_ratings": AVERAGE_MOVIE_RATINGS,
@@ -528,4 +555,6 @@ BY_QUERY = {
     "movie_similarity_cosine": MOVIE_SIMILARITY_COSINE,
     "release_decade_stats": RELEASE_DECADE_STATS,
     "title_search_index": TITLE_SEARCH_INDEX,
+    "near_matching_titles": NEAR_MATCHING_TITLES,
+    "ratings_with_prior_means": RATINGS_WITH_PRIOR_MEANS,
 }
