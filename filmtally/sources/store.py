@@ -33,7 +33,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -190,10 +190,16 @@ class KeyedStore:
 
     def _stored_buckets(self, name: str) -> dict[str, int]:
         """The version that holds each bucket of a table."""
+        return self._newest(name).get("buckets", {})
+
+    def last_batch(self, name: str) -> int:
+        """The last numbered batch that a table holds, or -1."""
+        return self._newest(name).get("batch", -1)
+
+    def _newest(self, name: str) -> dict:
         committed = self._committed(name)
-        if not committed:
-            return {}
-        return json.loads(self._files.read_text(posixpath.join(self._version_dir(name, committed[-1]), _MARKER)))
+        return json.loads(self._files.read_text(
+            posixpath.join(self._version_dir(name, committed[-1]), _MARKER))) if committed else {}
 
     def _version_dir(self, name: str, version: int) -> str:
         return posixpath.join(self._table_dir(name), f"v-{version:06d}")
@@ -202,12 +208,14 @@ class KeyedStore:
         return [posixpath.join(self._version_dir(name, version), "rows", f"{_BUCKET}={bucket}")
                 for bucket, version in buckets.items()]
 
-    def create(self, name: str, schema: T.StructType, key: Sequence[str]) -> None:
+    def create(self, name: str, schema: T.StructType, key: Sequence[str], period: tuple[str, int] | None = None) -> None:
         """Creates an empty table unless it already exists (idempotent). Only
         the key, the schema and the number of buckets (that of the session's
         shuffle partitions) are recorded; a table with no committed version
-        reads as empty. An external store has its tables already, and rows
-        are converted to the schema given here before they are sent."""
+        reads as empty. With ``period``, a key column and a length, each such
+        stretch of the column has buckets of its own, so that writes about
+        recent times leave older rows alone. An external store has its tables
+        already, and rows are converted to the schema given here before they are sent."""
         if self._files is None:
             self._declared[name] = (schema, tuple(key))
             return
@@ -219,7 +227,7 @@ class KeyedStore:
             posixpath.join(self._table_dir(name), _META),
             json.dumps({
                 "key": list(key), "schema": json.loads(schema.json()), "dropped_after": floor,
-                "buckets": int(self.spark.conf.get("spark.sql.shuffle.partitions")),
+                "buckets": int(self.spark.conf.get("spark.sql.shuffle.partitions")), "period": period,
             }),
         )
 
@@ -246,18 +254,17 @@ class KeyedStore:
         paths = self._bucket_paths(name, self._stored_buckets(name))
         return self.spark.read.parquet(*paths).schema if paths else self.schema(name)
 
-    def upsert(self, name: str, rows: DataFrame) -> None:
+    def upsert(self, name: str, rows: DataFrame, gone: DataFrame | None = None, batch: int | None = None) -> None:
         """Writes ``rows`` so that each replaces the stored row with the same
         key; stored rows with other keys stay. Null keys are rejected. When a
         key repeats within ``rows``, the row that sorts last by its other
-        columns is kept, so the table stays unique by key."""
+        columns is kept, so the table stays unique by key.
+
+        Stored rows whose keys are in ``gone`` go in the same step, unless
+        ``rows`` have them. With a ``batch`` number, ``last_batch`` tells from
+        then on that the table holds this batch."""
+        checked = self._checked(name, rows)
         key, schema = self.key(name), self.schema(name)
-        no_null_key = reduce(and_, [F.col(k).isNotNull() for k in key])
-        checked = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema]).where(
-            F.when(no_null_key, F.lit(True)).otherwise(
-                F.raise_error(F.lit(f"null key in rows written to {name}"))
-            )
-        )
         names = [f.name for f in schema]
         others = [c for c in names if c not in key]
         if self._files is None:
@@ -268,7 +275,10 @@ class KeyedStore:
 
         version = self._next_version(name)
         bucket = self._bucket(name).alias(_BUCKET)
-        tagged = checked.select(*names, F.lit(1).alias("_src"), bucket)
+        tagged = checked.select(*names, F.lit(2).alias("_src"), bucket)
+        if gone is not None:
+            empty = [F.lit(None).cast(schema[c].dataType).alias(c) for c in others]
+            tagged = tagged.unionByName(gone.select(*key, *empty).select(*names, F.lit(1).alias("_src"), bucket))
         stored = self._stored_buckets(name)
         touched = set(stored)
         if stored:
@@ -279,9 +289,16 @@ class KeyedStore:
             old = self._read_buckets(name, {b: v for b, v in stored.items() if b in touched})
             tagged = tagged.unionByName(old.select(*names, F.lit(0).alias("_src"), bucket))
         # One shuffle, by bucket, serves both the merge and the files.
-        merged = tagged.repartition(_BUCKET).groupBy(_BUCKET, *key).agg(F.max(F.struct("_src", *others)).alias("_row"))
+        merged = tagged.repartition(_BUCKET).groupBy(_BUCKET, *key).agg(
+            F.max(F.struct("_src", *others)).alias("_row")).where("_row._src <> 1")
         self._commit(name, version, stored, touched, merged.select(
-            _BUCKET, *[F.col(c) if c in key else F.col(f"_row.{c}").alias(c) for c in names]))
+            _BUCKET, *[F.col(c) if c in key else F.col(f"_row.{c}").alias(c) for c in names]), batch)
+
+    def _checked(self, name: str, rows: DataFrame) -> DataFrame:
+        """``rows`` in the table's types; a null key fails the write."""
+        no_null_key = reduce(and_, [F.col(k).isNotNull() for k in self.key(name)])
+        return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema(name)]).where(
+            F.when(no_null_key, F.lit(True)).otherwise(F.raise_error(F.lit(f"null key in rows written to {name}"))))
 
     def delete(self, name: str, rows: DataFrame) -> None:
         """Deletes the stored rows that agree with one of ``rows`` in all its
@@ -296,27 +313,34 @@ class KeyedStore:
             self._commit(name, self._next_version(name), stored, touched, kept.repartition(_BUCKET))
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Makes a table hold exactly ``rows``: those with other keys go."""
-        key = list(self.key(name))
-        self.delete(name, self.read(name).select(*key).join(rows.select(*key), key, "left_anti"))
-        self.upsert(name, rows)
+        """Makes a table hold exactly ``rows``, which have no key twice. Stored rows are not read."""
+        stored = self._stored_buckets(name)
+        dealt = self._checked(name, rows).select(self._bucket(name).alias(_BUCKET), "*").repartition(_BUCKET)
+        self._commit(name, self._next_version(name), stored, set(stored), dealt)
 
-    def _bucket(self, name: str):
-        return F.pmod(F.xxhash64(*self.key(name)), F.lit(self._meta(name)["buckets"]))
+    def _bucket(self, name: str) -> Column:
+        info = self._meta(name)
+        bucket = F.pmod(F.xxhash64(*info["key"]), F.lit(info["buckets"]))
+        if not info.get("period"):
+            return bucket
+        column, length = info["period"]
+        return F.concat_ws("-", F.floor(F.col(column) / length), bucket)
 
     def _next_version(self, name: str) -> int:
         version = max(self._versions(name), default=-1) + 1
         self._made.setdefault(name, []).append(version)
         return version
 
-    def _commit(self, name: str, version: int, stored: dict[str, int], touched: set[str], rows: DataFrame) -> None:
+    def _commit(self, name: str, version: int, stored: dict[str, int], touched: set[str], rows: DataFrame,
+                batch: int | None = None) -> None:
         """Writes the touched buckets as a new version, then the marker that makes it count."""
         folder = self._version_dir(name, version)
         rows.write.partitionBy(_BUCKET).parquet(posixpath.join(folder, "rows"))
         written = [c.partition("=")[2] for c in self._files.children(posixpath.join(folder, "rows"))
                    if c.startswith(f"{_BUCKET}=")]
         left = {b: v for b, v in stored.items() if b not in touched}
-        self._files.write_text(posixpath.join(folder, _MARKER), json.dumps(left | dict.fromkeys(written, version)))
+        self._files.write_text(posixpath.join(folder, _MARKER), json.dumps({
+            "buckets": left | dict.fromkeys(written, version), "batch": self.last_batch(name) if batch is None else batch}))
 
     def purge(self, name: str) -> list[str]:
         """Removes the files of replaced and deleted rows that this object
