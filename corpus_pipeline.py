@@ -32,12 +32,12 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold an item of the benchmark, small edits included."""
-    return decontamination.without_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return decontamination.without_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), shortest=1)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Packs the documents' tokens into sequences of 4096."""
-    return packing.pack_documents(docs, tokenizer_file(), end_id=1)
+    """Packs the documents' tokens into sequences of up to 4096, ready for training."""
+    return packing.training_sequences(docs, tokenizer_file(), end_id=1)
 
 
 STAGES = [
@@ -50,7 +50,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Applies all stages to the documents and returns the packed pieces."""
+    """Applies all stages to the documents and returns the training sequences."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = written(spark, stage(spark, docs, data_dir), name.replace(" ", "-"))

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filmtally.llm.files import written
@@ -48,11 +49,14 @@ def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return sequence, offset
 
 
-def token_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = SEQUENCE_LENGTH, ids: bool = False) -> DataFrame:
     """Token ids of ``docs (doc_id, text)``, each document ended by ``end_id``
     and cut only where it exceeds ``capacity``: ``doc_id, piece, start,
-    length, ids_crc32``. A null or empty text is one piece with the end id."""
+    length, ids_crc32``, and with ``ids`` these too. A null or empty text is
+    one piece with the end id."""
     end = struct.pack("<I", end_id)
+    columns = T.StructType.fromDDL(
+        "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * ids)
 
     def cut(batches: Iterator) -> Iterator:
         import pandas as pd
@@ -64,11 +68,10 @@ def token_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int =
                 ids = encode(text) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), np.frombuffer(part, "<i4"))[:len(columns)])
+            yield pd.DataFrame(rows, columns=columns.names)
 
-    return docs.select("doc_id", "text").mapInPandas(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return docs.select("doc_id", "text").mapInPandas(cut, columns)
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -102,6 +105,23 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, capacity: int
     return pack(written(docs.sparkSession, pieces, "token-pieces"), capacity)
 
 
+def training_sequences(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
+    """The packed sequences of ``docs`` as a model reads them: ``sequence_id``,
+    at most ``capacity`` token ``ids``, and the ``doc_ids`` of the pieces in it
+    with the ``offsets`` where they begin. A document without an id has a null there.
+
+    Pieces are placed by their lengths alone; then their tokens move to their sequence."""
+    spark = docs.sparkSession
+    pieces = token_pieces(docs, vocabulary, end_id, capacity, ids=True).withColumn("place", F.monotonically_increasing_id())
+    pieces = written(spark, pieces, "token-pieces")
+    places = written(spark, pack(pieces.select("place", "doc_id", "piece", "length"), capacity), "piece-places")
+    found = pieces.select("place", "ids").join(places, "place").groupBy("sequence_id").agg(
+        F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("found"))
+    each = lambda column: F.transform("found", lambda piece: piece[column])
+    return found.select("sequence_id", F.flatten(each("ids")).alias("ids"), each("doc_id").alias("doc_ids"),
+                        each("offset").alias("offsets"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document packed into sequences of at most 4096 tokens."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")

@@ -35,6 +35,8 @@ from filmtally.llm.anchors import cut, stretches
 from filmtally.llm.suffixes import common_prefixes, suffix_array
 
 WINDOW = 50
+#: Bytes of text that a task holds at a time. More text makes more parts, not larger ones.
+PART_BYTES = 32_000_000
 #: Bytes of strings in one suffix array, which is fastest while it fits a processor's cache.
 ARRAY_BYTES = 250_000
 #: Turns in which a task compares its strings, so that it remembers only a share of them at a time.
@@ -61,26 +63,38 @@ def _encoded(texts) -> list[bytes]:
     return [(t or "").encode() for t in texts]
 
 
+def _names(anchors: np.ndarray, parts: int) -> np.ndarray:
+    """What anchors are told apart by: 32 of their bits above the part that collects them."""
+    return anchors >> np.uint64(32) << np.uint64(32) | anchors % np.uint64(parts)
+
+
 def _anchor_lists(docs: DataFrame, parts: int, window: int) -> DataFrame:
-    """Every document's anchors, dealt out by their value."""
+    """The different anchors of each part's documents, dealt out by their value:
+    whether ``several`` documents of the part have one, and in how many ``strings``.
 
-    def run(batches: Iterator) -> Iterator:
-        import pandas as pd
+    However many documents share an anchor, each part sends it once."""
 
-        for batch in batches:
-            doc_ids, own = batch["doc_id"].to_numpy(np.int64), batch["part"].to_numpy(np.int32)
-            anchors, numbers = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-            for data, texts, _, ends in stretches(_encoded(batch["text"]), window):
-                anchor, piece, _, _ = cut(data, ends, window)
-                anchors.append(anchor)
-                numbers.append(texts[piece])
-            anchor, number = np.concatenate(anchors), np.concatenate(numbers)
-            yield pd.DataFrame(_dealt((anchor % np.uint64(parts)).astype(np.int64), {
-                "anchors": (anchor >> np.uint64(32)).astype(np.uint32),
-                "docs": doc_ids[number], "homes": own[number]}),
-                columns=["part", "anchors", "docs", "homes"])
+    def run(key, frame):
+        import pandas as pd
 
-    return docs.mapInPandas(run, "part int, anchors binary, docs binary, homes binary")
+        doc_ids = frame["doc_id"].to_numpy(np.int64)
+        names, docs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for data, texts, _, ends in stretches(_encoded(frame["text"]), window):
+            anchor, piece, _, _ = cut(data, ends, window)
+            names.append(_names(anchor, parts))
+            docs.append(doc_ids[texts[piece]])
+        name, doc = np.concatenate(names), np.concatenate(docs)
+        order = np.argsort(name, kind="stable")
+        name, doc = name[order], doc[order]
+        starts = np.flatnonzero(np.concatenate((np.ones(min(1, len(name)), bool), name[1:] != name[:-1])))
+        several = np.minimum.reduceat(doc, starts) < np.maximum.reduceat(doc, starts) if len(starts) else np.zeros(0, bool)
+        name, strings = name[starts], np.diff(np.append(starts, len(name)))
+        rows = pd.DataFrame(_dealt(name.astype(np.uint32).astype(np.int64), {
+            "anchors": (name >> np.uint64(32)).astype(np.uint32), "several": several,
+            "strings": np.minimum(strings, 2**16 - 1).astype(np.uint16)}), columns=["part", "anchors", "several", "strings"])
+        return rows.assign(home=key[0])
+
+    return docs.groupBy("part").applyInPandas(run, "part int, anchors binary, several binary, strings binary, home int")
 
 
 def _shared_anchors(lists: DataFrame) -> DataFrame:
@@ -91,19 +105,18 @@ def _shared_anchors(lists: DataFrame) -> DataFrame:
     def run(key, frame):
         import pandas as pd
 
-        anchors, docs, homes = _column(frame, "anchors", "<u4"), _column(frame, "docs", "<i8"), _column(frame, "homes", "<i4")
+        anchors, several = _column(frame, "anchors", "<u4"), _column(frame, "several", "?")
+        strings = _column(frame, "strings", "<u2").astype(np.int64)
+        homes = np.repeat(frame["home"].to_numpy(np.int64), [len(a) // 4 for a in frame["anchors"]])
         order = np.argsort(anchors, kind="stable")
-        anchors, docs, homes = anchors[order], docs[order], homes[order]
+        anchors, several, strings, homes = anchors[order], several[order], strings[order], homes[order]
         starts = np.flatnonzero(np.concatenate((np.ones(min(1, len(anchors)), bool), anchors[1:] != anchors[:-1])))
-        several = np.zeros(0, bool)
-        if len(starts):
-            several = np.minimum.reduceat(docs, starts) < np.maximum.reduceat(docs, starts)
-        strings = np.diff(np.append(starts, len(anchors)))
-        shared = np.repeat(several, strings)
-        pairs = np.unique(homes[shared].astype(np.uint64) << np.uint64(32) | anchors[shared])
-        crowded = np.isin(pairs.astype(np.uint32), anchors[starts[strings > crowd]])
-        rows = pd.DataFrame(_dealt((pairs >> np.uint64(32)).astype(np.int64), {
-            "anchors": pairs.astype(np.uint32), "crowded": crowded}), columns=["part", "anchors", "crowded"])
+        sizes = np.diff(np.append(starts, len(anchors)))
+        if len(starts):  # a document is in one part, so an anchor of two parts is in two documents
+            several = np.repeat((sizes > 1) | np.logical_or.reduceat(several, starts), sizes)
+            strings = np.repeat(np.add.reduceat(strings, starts), sizes)
+        rows = pd.DataFrame(_dealt(homes[several], {"anchors": anchors[several], "crowded": strings[several] > crowd}),
+                            columns=["part", "anchors", "crowded"])
         return rows.assign(bin=key[0])
 
     return lists.groupBy("part").applyInPandas(run, "part int, anchors binary, crowded binary, bin int")
@@ -145,7 +158,7 @@ def _shared_strings(docs: DataFrame, shared: DataFrame, parts: int, window: int)
         found = []
         for data, numbers, begins, ends in stretches(_encoded(texts["text"]), window):
             anchor, piece, first, last = cut(data, ends, window)
-            name = anchor >> np.uint64(32) << np.uint64(32) | anchor % np.uint64(parts)
+            name = _names(anchor, parts)
             at = np.minimum(np.searchsorted(known, name), len(known) - 1)
             kept = np.flatnonzero(known[at] == name)
             first, size, piece = first[kept], last[kept] + window - first[kept], piece[kept]
@@ -304,10 +317,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, whole_characters: bool
     empty table gives an empty result. Kept bytes may begin or end inside a
     character, since windows are counted in bytes; with ``whole_characters``,
     the bytes of characters that were cut apart go too."""
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES)
     rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("document")
     docs = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int").alias("part"), rest)
-    # Both uses of the grouped documents share one shuffle.
+    # All uses of the grouped documents share one shuffle.
     strings = _shared_strings(docs, _shared_anchors(_anchor_lists(docs, parts, window)), parts, window)
 
     def run(key, texts, gone):

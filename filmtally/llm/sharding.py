@@ -44,7 +44,9 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
 
     A shard's rows are numbered in ``NUMBERING_PARTS`` parts, so no task holds
     a whole shard; rows with equal keys share a part and an arbitrary order.
-    An empty table gives an empty result."""
+    Columns of these names that ``rows`` already have are replaced. An empty
+    table gives an empty result."""
+    rows = rows.drop(*{"shard", "slot"} - {key})
     placed = rows.withColumn("shard", jump_shard(F.col(key), shards))
     placed = placed.withColumn("_part", F.pmod(F.xxhash64(key), F.lit(NUMBERING_PARTS)))
     earlier = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

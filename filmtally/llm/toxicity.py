@@ -38,8 +38,6 @@ WORDS = {
 BUILT_IN_WEIGHT = 3.0
 #: Labelled texts used for fitting, at most; chosen by a hash of their id.
 FIT_ROWS = 20_000
-#: Learned insults kept, at most, by strength of evidence.
-LEARNED_WORDS = 5_000
 #: Evidence (G statistic) a learned word needs, high because very many words are tried.
 LEAST_EVIDENCE = 18.0
 #: Texts whose terms a task adds up before it passes them on.
@@ -203,8 +201,7 @@ def fit(examples: DataFrame) -> ToxicityModel:
     odds = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("clean") + 0.5) / (n_clean + 1))
     strong = (terms.select("term", odds.alias("weight"),
                            _evidence(F.col("toxic"), F.col("clean"), n_toxic, n_clean).alias("evidence"))
-              .where((F.col("evidence") >= LEAST_EVIDENCE) & (F.col("weight") > 2))
-              .orderBy(F.desc("evidence"), "term").limit(LEARNED_WORDS))
+              .where((F.col("evidence") >= LEAST_EVIDENCE) & (F.col("weight") > 2)))  # few, as the examples are
     learned = {r.term: r.weight for r in strong.collect()}
     rows = np.array(_with_features(examples.select("text", "toxic"), learned)
                     .select("toxic", "total", "most", "rate").collect(), float)

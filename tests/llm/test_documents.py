@@ -130,6 +130,10 @@ def test_jump_shards(docs, by_id, none):
     slots = sorted((r.shard, r.slot) for r in rows)
     assert all(b == (a[0], a[1] + 1) or b[1] == 0 for a, b in zip(slots, slots[1:])) and len(rows) == len(by_id)
     assert sharding.assign_shards(none, 5).count() == 0
+    clashing = docs.select("doc_id", F.lit("x").alias("shard"), F.lit("y").alias("slot"))
+    again = sharding.assign_shards(clashing, 5)
+    assert again.columns == ["doc_id", "shard", "slot"]
+    assert {(r.doc_id, r.shard) for r in again.collect()} == {(r.doc_id, r.shard) for r in rows}
 
 
 def test_fingerprints_add_up(spark, none):
