@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmtally.functions.numeric import finish_mean_of, mean_parts, sum_mean_parts
+from filmtally.functions.text import WHITESPACE
 from filmtally.operators.tables import sql_over_views
 from filmtally.plans.tables import tables
 
 #: What each occupation watches: raters, ratings, their mean and the most-rated title of each genre.
-OCCUPATION_GENRES = """
+OCCUPATION_GENRES = rf"""
 WITH per_movie AS (
-  SELECT lower(trim(BOTH ' \t\r\n' FROM occupation)) AS occupation, user_id, movie_id,
+  SELECT lower(regexp_replace(occupation, r'^{WHITESPACE}+|{WHITESPACE}+\z', '')) AS occupation, user_id, movie_id,
          count(*) AS n, sum(rating) AS total
   FROM rate JOIN usr USING (user_id)
   GROUP BY ALL
