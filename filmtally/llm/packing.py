@@ -23,6 +23,8 @@ from filmtally.llm.tokens import encoder, tokenizer_file
 SEQUENCE_LENGTH = 4096
 #: Pieces packed together in one task; the few sequences it leaves open are its only loss.
 GROUP_PIECES = 100_000
+#: Texts whose tokens a task holds before it passes them on.
+TEXTS_AT_ONCE = 256
 
 
 def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,20 +60,20 @@ def token_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int =
     columns = T.StructType.fromDDL(
         "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * ids)
 
-    def cut(batches: Iterator) -> Iterator:
+    def encoded(batches: Iterator) -> Iterator:
         import pandas as pd
 
         encode = encoder(vocabulary).ids
-        for batch in batches:
+        for part in (batch[at:at + TEXTS_AT_ONCE] for batch in batches for at in range(0, len(batch), TEXTS_AT_ONCE)):
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, text in zip(part["doc_id"], part["text"]):
                 ids = encode(text) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at:at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), np.frombuffer(part, "<i4"))[:len(columns)])
+                    cut = ids[at:at + 4 * capacity]
+                    rows.append((doc_id, piece, at // 4, len(cut) // 4, zlib.crc32(cut), np.frombuffer(cut, "<i4"))[:len(columns)])
             yield pd.DataFrame(rows, columns=columns.names)
 
-    return docs.select("doc_id", "text").mapInPandas(cut, columns)
+    return docs.select("doc_id", "text").mapInPandas(encoded, columns)
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
