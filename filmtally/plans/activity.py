@@ -162,7 +162,7 @@ def user_rating_sessions(spark: SparkSession, data_dir: str, gap: int = 1800) ->
 def user_rating_sessions_hot_users(spark: SparkSession, data_dir: str, gap: int = 1800) -> DataFrame:
     """The sessions of users who hold at least 1% of all ratings, of whom
     there are at most a hundred."""
-    ratings = tables(spark, data_dir).ratings
+    ratings = tables(spark, data_dir).written_ratings
     counts = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     counts = write_table(counts, new_run_dir(spark, "user-counts"))
     total = counts.agg(F.sum("n")).first()[0] or 0

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from filmtally.functions.dates import utc_date
 from filmtally.plans.tables import tables
+from filmtally.sources.store import new_run_dir, write_table
 
 # Relative standard deviation asked of the distinct-count sketches; the
 # answers must hold 5% for 95% of the groups, which is two standard deviations
@@ -50,10 +51,11 @@ def approx_heavy_hitter_movies(spark: SparkSession, data_dir: str, share: float
 
     Per-movie counts are combined map-side before the shuffle, so each map
     task sends one partial count per movie it saw; the counts are then exact,
-    which is within any error bound. The total is one number."""
+    which is within any error bound. They are written, and their sum is the total."""
     r = tables(spark, data_dir).ratings
-    counts = r.groupBy("movie_id").agg(F.count(F.lit(1)).alias("approx_count"))
-    total = r.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    counts = write_table(r.groupBy("movie_id").agg(F.count(F.lit(1)).alias("approx_count")),
+                         new_run_dir(spark, "movie-counts"))
+    total = counts.agg(F.sum("approx_count").alias("n")).first()["n"]
     if not total:
         return counts.where(F.lit(False)).select("movie_id", "approx_count", F.lit(0.0).alias("share"))
     return counts.where(F.col("approx_count") >= F.lit(share * total)).select(

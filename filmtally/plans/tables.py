@@ -91,6 +91,11 @@ class Tables:
     def ratings(self) -> DataFrame:
         return cleaning.clean_ratings(self.parsed_ratings, self.users, self.movies)
 
+    @cached_property
+    def written_ratings(self) -> DataFrame:
+        """The clean ratings as a table of their own, for jobs that read them more than once."""
+        return self._written(self.ratings, "clean-ratings")
+
 
 def tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)

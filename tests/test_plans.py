@@ -6,7 +6,7 @@ import io
 
 import pytest
 
-from filmtally.plans import activity, answers, genres, loading
+from filmtally.plans import activity, answers, genres, loading, models, sketches
 from filmtally.plans.tables import tables
 
 from .conftest import data_dir
@@ -67,6 +67,19 @@ def test_rating_lines_read_once(spark, job):
     assert plan.count("rating_lines.parquet") == 1
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        models.baseline_rating_biases,
+        models.user_genre_clusters,
+        sketches.approx_heavy_hitter_movies,
+        activity.user_rating_sessions_hot_users,
+    ],
+)
+def test_jobs_with_several_passes_read_written_tables(spark, job):
+    assert "rating_lines.parquet" not in plan_text(job(spark, data_dir("sf0.01")))
+
+
 def test_quality_counts_parse_once(spark):
     plan = plan_text(loading.quality_counts(spark, data_dir("sf0.01")))
     # One scan parses the lines; the raw count reads no column.
