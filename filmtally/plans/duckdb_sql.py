@@ -498,7 +498,17 @@ WINDOW by_movie AS (PARTITION BY movie_id ORDER BY ts RANGE BETWEEN UNBOUNDED PR
        by_user AS (PARTITION BY user_id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 
 # Statement per job name.
+FILMS_RATED_NEXT = CLEAN_TABLES + """
+SELECT movie_id, next_movie_id, count(*) AS times, count(DISTINCT user_id) AS users,
+       count(*) / sum(count(*)) OVER (PARTITION BY movie_id) AS share
+FROM (SELECT user_id, movie_id, ts, lead(movie_id) OVER w AS next_movie_id, lead(ts) OVER w AS next_ts
+      FROM (SELECT DISTINCT user_id, movie_id, ts FROM clean_ratings)
+      WINDOW w AS (PARTITION BY user_id ORDER BY ts, movie_id))
+WHERE next_ts - ts <= 1800 AND next_movie_id <> movie_id
+GROUP BY movie_id, next_movie_id"""
+
 BY_QUERY = {
+    "films_rated_next": FILMS_RATED_NEXT,
     "average_movie_ratings": AVERAGE_MOVIE_RATINGS,
     "top10_movies": TOP10_MOVIES,
     "rank_movies_top100": RANK_MOVIES_TOP100,
