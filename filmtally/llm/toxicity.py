@@ -1,10 +1,12 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
-Small transducers for negation, reported speech and targets are composed into
-one machine. It reads the words of a clause as symbols (insult, threat,
-target, negation, speech verb, other) and weighs each insult or threat by what
-surrounds it: "not an idiot" counts less than "you idiot". Insults are a
-built-in list and words or word beginnings learned from labelled texts. A
+Small transducers are composed into one machine that reads the words of a
+clause as symbols (insult, threat, target, negation, speech verb and so on).
+Two of them find insults and threats made of several words, such as "a waste
+of space" or "I will bury you". The others weigh each insult or threat, of one
+word or several, by what surrounds it: "not an idiot" counts less than "you
+idiot". Single words are a built-in list, and words or word beginnings learned
+from labelled texts; learned forms of a listed threat stay threats. A
 logistic curve, fitted to the same labels, turns the weights of a document's
 clauses into a score from 0 to 1.
 """
@@ -12,6 +14,7 @@ clauses into a score from 0 to 1.
 from __future__ import annotations
 
 import math
+import operator
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -33,6 +36,12 @@ WORDS = {
     "target": "you your he she they them du ihr dich tu vous toi usted tú ellos",
     "negation": "not never no isn't nicht kein nie pas jamais nunca",
     "speech": "said says claimed wrote quoted sagte schrieb dit écrit dijo escribió",
+    # These mean nothing alone, only within an insult or threat of several words.
+    "heap": "piece waste pile sack stück haufen tas morceau pedazo montón",
+    "of": "of de von",
+    "refuse": "space air garbage filth dirt dreck merde mierda",
+    "intent": "will gonna shall i'll we'll werde werden vais allons voy vamos",
+    "harm": "bury burn crush smash beat hunt begraben verbrennen brûler écraser quemar aplastar",
 }
 #: Log-odds weight of built-in insults and threats.
 BUILT_IN_WEIGHT = 3.0
@@ -55,33 +64,63 @@ CLAUSE_END = "end"
 
 @dataclass(frozen=True)
 class Transducer:
-    """States and weighted arcs ``(state, symbol) -> (state, factor)``.
+    """States and arcs ``(state, symbol) -> (state, output)``.
 
     A symbol without an arc leads back to the state's ``rest`` state (itself
-    by default) with factor 1."""
+    by default) with the output ``plain``. Weighing machines put out factors."""
 
     start: object
     arcs: dict
     rest: dict = field(default_factory=dict)
+    plain: object = 1.0
 
     def step(self, state, symbol: str):
-        return self.arcs.get((state, symbol)) or (self.rest.get(state, state), 1.0)
+        return self.arcs.get((state, symbol)) or (self.rest.get(state, state), self.plain)
 
     def states(self) -> set:
         return {self.start, *(s for s, _ in self.arcs), *(s for s, _ in self.arcs.values()), *self.rest}
 
 
-def compose(a: Transducer, b: Transducer) -> Transducer:
-    """The machine that reads each symbol with both and multiplies their factors."""
+def compose(a: Transducer, b: Transducer, joined=operator.mul) -> Transducer:
+    """The machine that reads each symbol with both and joins their outputs."""
     arcs = {}
     for x in a.states():
         for y in b.states():
             for symbol in (*WORDS, "other"):
                 (p, f), (q, g) = a.step(x, symbol), b.step(y, symbol)
-                arcs[(x, y), symbol] = ((p, q), f * g)
+                arcs[(x, y), symbol] = ((p, q), joined(f, g))
     return Transducer((a.start, b.start), arcs)
 
 
+def cascade(phrases: Transducer, weighing: Transducer) -> Transducer:
+    """The machine whose outputs are the factor of a word itself, and that of
+    the phrase which the word completes (0 for none). ``weighing`` reads the
+    word first and then the phrase."""
+    arcs = {}
+    for x in phrases.states():
+        for y in weighing.states():
+            for symbol in (*WORDS, "other"):
+                (p, phrase), (q, factor) = phrases.step(x, symbol), weighing.step(y, symbol)
+                whole = 0.0
+                if phrase:
+                    q, whole = weighing.step(q, phrase)
+                arcs[(x, y), symbol] = ((p, q), (factor, whole))
+    return Transducer((phrases.start, weighing.start), arcs)
+
+
+#: "A waste of space", "Stück Dreck": a heap of something worthless.
+INSULT = Transducer("clause", {
+    ("clause", "heap"): ("heap", None), ("heap", "heap"): ("heap", None), ("heap", "of"): ("heap", None),
+    ("heap", "refuse"): ("clause", "insult"), ("heap", "insult"): ("clause", "insult"),
+}, {"heap": "clause"}, plain=None)
+#: "I will bury you", "we'll never hurt them": an intent, a harm and whom it is aimed at.
+THREAT = Transducer("clause", {
+    ("clause", "intent"): ("intent", None),
+    ("intent", "harm"): ("harm", None), ("intent", "threat"): ("harm", None),
+    ("harm", "target"): ("clause", "threat"),
+}, {"harm": "clause"}, plain=None)
+
+
 #: An insult up to three words after a negation counts a third.
 NEGATION = Transducer(0, {
     **{(left, "negation"): (3, 1.0) for left in range(4)},
@@ -97,7 +136,10 @@ TARGET = Transducer("nobody", {
     ("nobody", "target"): ("somebody", 1.0), ("nobody", "threat"): ("nobody", 0.2),
     ("somebody", "insult"): ("somebody", 1.5), ("somebody", "threat"): ("somebody", 1.5),
 })
-GRAMMAR = compose(NEGATION, compose(SPEECH, TARGET))
+GRAMMAR = cascade(compose(INSULT, THREAT, lambda insult, threat: insult or threat),
+                  compose(NEGATION, compose(SPEECH, TARGET)))
+#: Without one of these symbols, no clause of a text weighs anything.
+TELLING = {"insult", "threat", "refuse", "harm"}
 
 
 class _Symbols(dict):
@@ -106,13 +148,17 @@ class _Symbols(dict):
     def __init__(self, learned: dict[str, float]):
         self._ends = {mark: (CLAUSE_END, 0.0) for mark in ".!?;\n"}
         super().__init__(self._ends)
-        self._fixed = {w: (kind, BUILT_IN_WEIGHT) for kind, words in WORDS.items() for w in words.split()}
+        self._fixed = {w: (kind, BUILT_IN_WEIGHT * (kind in ("insult", "threat")))
+                       for kind, words in WORDS.items() for w in words.split()}
         self._learned = learned
 
     def __missing__(self, word: str):
         stems = [self._learned.get(f"{word[:n]}*", 0.0) for n in STEMS if n <= len(word)]
         weight = max([self._learned.get(word, 0.0), *stems])
-        found = ("insult", weight) if weight else self._fixed.get(word, ("other", 0.0))
+        found = self._fixed.get(word, ("other", 0.0))
+        if weight:
+            listed = {found[0], *(self._fixed.get(word[:n], found)[0] for n in STEMS)}  # "kill" of "killing"
+            found = ("threat" if "threat" in listed else "insult", weight)
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
             self.update(self._ends)
@@ -123,17 +169,19 @@ class _Symbols(dict):
 def clause_features(text: str | None, symbols: _Symbols) -> tuple[float, float, float]:
     """Sum, largest and per-word weight of a text's matched clauses, on log scales."""
     read = list(map(symbols.__getitem__, TOKEN.findall((text or "").lower())))
-    if not any(weight and kind in ("insult", "threat") for kind, weight in read):
+    if TELLING.isdisjoint(kind for kind, _ in set(read)):
         return 0.0, 0.0, 0.0
     total = most = clause = 0.0
-    state = GRAMMAR.start
+    state, arcs = GRAMMAR.start, GRAMMAR.arcs
     for kind, weight in read:
         if kind == CLAUSE_END:
             total, most, clause, state = total + clause, max(most, clause), 0.0, GRAMMAR.start
             continue
-        state, factor = GRAMMAR.step(state, kind)
+        state, (factor, phrase) = arcs[state, kind]
         if kind in ("insult", "threat"):
             clause += weight * factor
+        if phrase:
+            clause += BUILT_IN_WEIGHT * phrase
     total, most = total + clause, max(most, clause)
     return math.log1p(total), math.log1p(most), math.log1p(100 * total / len(read))
 

@@ -173,6 +173,15 @@ def test_toxicity_grammar_and_learning(spark, docs, none):
     weight = lambda text: toxicity.clause_features(text, symbols)[0]
     assert weight("you are an idiot") > weight("an idiot") > weight("he is not an idiot") > 0
     assert weight("an idiot") > weight("somebody said idiot") > 0 == weight("a fine day") == weight(None)
+    # Insults and threats of several harmless words, made up for the test.
+    assert weight("what a waste of space") > 0 == weight("a waste of time in space") == weight("we will burn the wood")
+    assert weight("I will bury you") > weight("I will not bury you") > weight("he said I will not bury you") > 0
+    assert weight("I will kill you") > weight("you kill") > weight("kill") > 0
+    # Learned forms of a listed threat are still threats, which count little without a target.
+    learned = toxicity._Symbols({"kill*": 5.0, "umbringen": 5.0, "zorg*": 5.0})
+    assert [learned[w][0] for w in ("killing", "umbringen", "zorgling")] == ["threat", "threat", "insult"]
+    alone, aimed = (toxicity.clause_features(text, learned)[0] for text in ("killing time", "killing them, killing you"))
+    assert alone < 1 < aimed
     # Made-up insults that only the labels give away.
     rows = [(i, f"the {'zorgling' if i % 5 == 0 else 'garden'} number {i} stands here", int(i % 5 == 0)) for i in range(200)]
     made = spark.createDataFrame([*rows, (200, None, 1), (201, "x", None)], "doc_id long, text string, toxic int")
