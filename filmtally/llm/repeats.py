@@ -15,8 +15,9 @@ document with a smaller ``doc_id``. Strings are judged on the input.
    and all but those of the smallest document are covered.
 4. What is covered is united per document and taken out.
 
-Between the steps, numbers travel as packed columns, one row per pair of
-tasks, so a document's many strings cost few rows.
+Between the steps, numbers and strings travel as packed, compressed columns,
+one row per pair of tasks, so a document's many strings cost few rows and
+little disk.
 """
 
 from __future__ import annotations
@@ -55,6 +56,19 @@ def _dealt(parts: np.ndarray, columns: dict[str, np.ndarray]) -> Iterator[dict]:
         yield {"part": int(parts[a])} | {name: values[a:b].tobytes() for name, values in columns.items()}
 
 
+def packed(data: bytes) -> bytes:
+    """``data`` compressed, after its length."""
+    from pyarrow import compress
+
+    return len(data).to_bytes(8, "little") + compress(data, "zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> bytes:
+    from pyarrow import decompress
+
+    return decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+
+
 def _column(frame, name: str, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(x for x in frame[name] if x is not None), kind)
 
@@ -139,6 +153,8 @@ def _in_smallest(strings: np.ndarray, docs: np.ndarray) -> np.ndarray:
 
 
 STRINGS = "part int, home int, anchors binary, docs binary, starts binary, sizes binary, text binary"
+#: Columns of strings that travel compressed, and take most of the disk that a run needs.
+PACKED = ("docs", "starts", "sizes", "text")
 
 
 def _shared_strings(docs: DataFrame, shared: DataFrame, parts: int, window: int) -> DataFrame:
@@ -193,11 +209,11 @@ def _shared_strings(docs: DataFrame, shared: DataFrame, parts: int, window: int)
             for row in _dealt(part, {"anchors": name, "docs": doc, "starts": start.astype(np.int32),
                                      "sizes": size.astype(np.int32), "text": string}):
                 row["text"] = b"".join([different[i] for i in np.frombuffer(row["text"], np.int64)])
-                rows.append(row | {"home": key[0]})
+                rows.append(row | {"home": key[0]} | {name: packed(row[name]) for name in PACKED})
         doc, start, size = joined(*map(np.concatenate, zip(*gone)))
         if len(doc):
-            rows.append({"part": key[0], "home": key[0], "anchors": b"", "docs": doc.tobytes(),
-                         "starts": start.astype(np.int32).tobytes(), "sizes": size.astype(np.int32).tobytes(), "text": None})
+            rows.append({"part": key[0], "home": key[0], "anchors": b"", "docs": packed(doc.tobytes()), "text": None,
+                         "starts": packed(start.astype(np.int32).tobytes()), "sizes": packed(size.astype(np.int32).tobytes())})
         return pd.DataFrame(rows, columns=[c.split()[0] for c in STRINGS.split(", ")])
 
     return docs.groupBy("part").cogroup(shared.groupBy("part")).applyInPandas(run, STRINGS)
@@ -246,6 +262,8 @@ def _covered_stretches(strings: DataFrame, window: int) -> DataFrame:
     def run(frame):
         import pandas as pd
 
+        frame = frame.assign(**{name: [unpacked(x) for x in frame[name]] for name in PACKED if name != "text"})
+
         def stretch(rows):
             homes = np.repeat(rows["home"].to_numpy(np.int32), [len(x) // 8 for x in rows["docs"]])
             return (homes, _column(rows, "docs", "<i8"), _column(rows, "starts", "<i4").astype(np.int64),
@@ -255,7 +273,7 @@ def _covered_stretches(strings: DataFrame, window: int) -> DataFrame:
         rest = frame[frame["text"].notna()]
         homes, docs, starts, sizes = stretch(rest)
         anchors = _column(rest, "anchors", "<u4")
-        text = b"".join(rest["text"])
+        text = b"".join(map(unpacked, rest["text"]))
         ends = np.cumsum(sizes)
         seen: dict[bytes, int] = {}
         string = np.array([seen.setdefault(text[b - n:b], len(seen)) for b, n in zip(ends.tolist(), sizes.tolist())], np.int64)

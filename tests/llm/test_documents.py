@@ -57,6 +57,16 @@ def test_strings_around_a_common_passage_are_spread(spark, monkeypatch):
     assert len(sizes) == parts and max(sizes) < 2 * sum(sizes) / parts, sizes
 
 
+def test_repeated_strings_need_little_disk(spark):
+    pick = np.random.default_rng(8)
+    words = ["".join(map(chr, pick.integers(97, 123, 6))) for _ in range(300)]
+    texts = [" ".join(pick.choice(words, 2000)) for _ in range(10)]
+    dealt = spark.createDataFrame([(i, i % 2, texts[i // 2]) for i in range(20)], "doc_id long, part int, text string")
+    strings = repeats._shared_strings(dealt, repeats._shared_anchors(repeats._anchor_lists(dealt, 2, 50)), 2, 50)
+    sent = sum(len(x) for row in strings.collect() for x in row if isinstance(x, (bytes, bytearray)))
+    assert sent < 2.5 * 2 * sum(map(len, texts)), sent
+
+
 def test_near_duplicate_groups_equal_all_pairs(docs, by_id, none):
     prints = {i: simhash.fingerprint(t) for i, t in by_id.items()}
     group = {i: i for i in prints}
