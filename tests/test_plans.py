@@ -113,3 +113,12 @@ def test_movie_means_combine_before_the_shuffle(t):
     exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(movie_id" in line]
     # Printed top-down: the exchange sits above (before) the partial aggregate.
     assert partial and exchanges and min(exchanges) < max(partial)
+
+
+def test_rows_of_near_titles_are_not_broadcast(spark):
+    from filmtally.plans.near_titles import near_pairs
+
+    rows = [(1, "Heat", ["hea", "eat"]), (2, "Heat!", ["hea", "eat"]), (3, "Cold", ["old", "col"])]
+    pairs = near_pairs(spark.createDataFrame(rows, "movie_id long, title string, pieces array<string>"))
+    assert "Broadcast" not in plan_text(pairs)
+    assert [(r.movie_a, r.movie_b) for r in pairs.collect()] == [(1, 2)]
