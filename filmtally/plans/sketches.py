@@ -1,4 +1,4 @@
-"""Approximate answers from mergeable sketches: distinct counts (HyperLogLog++)
+"""Approximate answers from mergeable sketches: distinct counts (HyperLogLog)
 and quantiles (Greenwald-Khanna summaries). Each job takes
 ``(spark, data_dir)``. A sketch is built per partition and merged, so a hot
 movie or day costs no more shuffle than a cold one.
@@ -17,15 +17,22 @@ from filmtally.sources.store import new_run_dir, write_table
 # answers must hold 5% for 95% of the groups, which is two standard deviations
 # of 1%.
 DISTINCT_RSD = 0.01
+# A movie's sketch has up to 2**14 registers, for a standard error of 0.8%. It
+# starts as a short list of hashes, so the many movies with few raters stay small.
+SKETCH_BITS = 14
 # Accuracy of the quantile summaries: rank error at most 1/10000 of the rows.
 QUANTILE_ACCURACY = 10_000
 
 
+def rater_sketches(ratings: DataFrame) -> DataFrame:
+    """``(movie_id, raters)``: a sketch of each movie's different users."""
+    return ratings.groupBy("movie_id").agg(F.hll_sketch_agg("user_id", SKETCH_BITS).alias("raters"))
+
+
 def approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users per movie over the clean ratings."""
-    r = tables(spark, data_dir).ratings
-    return r.groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("approx_raters")
+    return rater_sketches(tables(spark, data_dir).ratings).select(
+        "movie_id", F.hll_sketch_estimate("raters").cast("double").alias("approx_raters")
     )
 
 

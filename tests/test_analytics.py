@@ -60,6 +60,11 @@ def test_distinct_raters_within_bounds(spark, folder, ratings_pd):
     assert all(0.95 <= got[m] <= 1.05 for m, n in exact.items() if n == 1)
 
 
+def test_sketches_of_few_raters_are_small(spark):
+    rows = spark.range(30).selectExpr("id % 10 AS movie_id", "id AS user_id")
+    assert all(len(r.raters) < 200 for r in sketches.rater_sketches(rows).collect())
+
+
 def test_distinct_users_per_day_within_bounds(spark, folder, ratings_pd):
     day = pd.to_datetime(ratings_pd.ts, unit="s", utc=True).dt.date
     exact = ratings_pd.assign(day=day).groupby("day").user_id.nunique()
