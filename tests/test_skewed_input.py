@@ -6,6 +6,8 @@ import random
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
+from pyspark.sql import functions as F
+
 from filmtally import schemas
 from filmtally.operators import answers, cleaning, parsing
 from filmtally.plans.activity import session_rows, session_starts
@@ -81,3 +83,13 @@ def test_skewed_lines_give_exact_answers(spark):
         want_sessions[user] = 1 + sum(1 for x, y in zip(ordered, ordered[1:]) if y - x > 1800)
     sessions = session_rows(session_starts(r)).groupBy("user_id").agg({"session_no": "max"}).collect()
     assert {row.user_id: row["max(session_no)"] for row in sessions} == want_sessions
+
+
+def test_few_tasks_count_the_genres_of_one_user(spark):
+    ratings = spark.range(0, 4000, numPartitions=8).selectExpr("id % 50 as user_id", "id div 50 as movie_id")
+    lists = spark.range(40).selectExpr("id as movie_id", "array('Drama', 'War') as genres")
+    dealt = answers.genres_by_user(ratings, lists).withColumn("task", F.spark_partition_id())
+    tasks = [row.n for row in dealt.groupBy("user_id").agg(F.countDistinct("task").alias("n")).collect()]
+    assert len(tasks) == 50 and max(tasks) <= answers.USER_SHARES < 8
+    counts = {(r.user_id, r.genre): r.genre_count for r in answers.counts_with_totals(ratings, lists).collect()}
+    assert counts == {(u, g): n for u in range(50) for g, n in ((answers.TOTAL_MARK, 80), ("Drama", 40), ("War", 40))}
