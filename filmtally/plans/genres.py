@@ -45,14 +45,14 @@ def top_genre_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per genre: fanned-out rating rows, distinct users and movies, and the
-    mean rating. Mean parts are summed per (user, movie) before the genre
-    join, and one aggregate per genre takes every figure, so the ratings are
-    read once."""
+    mean rating. Ratings are dealt out by user before they fan out, so a task
+    remembers its own users for each genre, not nearly all. One aggregate per
+    genre takes every figure, so the ratings are read once."""
     t = tables(spark, data_dir)
-    per_pair = t.ratings.groupBy("user_id", "movie_id").agg(*mean_parts("rating"))
-    genres = t.movie_genres.select("movie_id", "genre")
-    return per_pair.join(genres, "movie_id").groupBy("genre").agg(
-        *sum_mean_parts(),
+    dealt = ops.genres_by_user(t.ratings, t.genre_lists, "movie_id", "rating")
+    spread = dealt.withColumn("genre", F.explode(F.split("genres", ops.BETWEEN_GENRES)))
+    return spread.where(F.col("genre") != ops.TOTAL_MARK).groupBy("genre").agg(
+        *mean_parts("rating"),
         F.countDistinct("user_id").alias("user_count"),
         F.countDistinct("movie_id").alias("movie_count"),
     ).select(

@@ -67,6 +67,12 @@ def test_rating_lines_read_once(spark, job):
     assert plan.count("rating_lines.parquet") == 1
 
 
+def test_genre_statistics_deal_ratings_out_by_user(spark):
+    plan = plan_text(genres.genre_rating_stats(spark, data_dir("sf0.01")))
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(user_id" in line and "share#" in line]
+    assert len(dealt) == 1
+
+
 @pytest.mark.parametrize(
     "job",
     [
